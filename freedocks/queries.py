@@ -22,12 +22,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freedocks.functions import split_fields, strict_int, year_of_file
+from freedocks.functions import split_fields, year_of_file
 from freedocks.operators.aggregation import missing_share_by_month as _missing_share
 from freedocks.operators.aggregation import month_summary
-from freedocks.operators.cleaning import filter_valid, parse_errors, problem
+from freedocks.operators.cleaning import filter_valid, parse_errors
 from freedocks.operators.trends import usage_series
 from freedocks.plans import availability, usage
+from freedocks.plans.ingest import typed_readings
 from freedocks.session import new_work_path
 from freedocks.sinks.reports import sink_month_report, sink_station_report
 from freedocks.sources.lines import only_status_files, read_line_table, status_fields
@@ -232,21 +233,6 @@ def status_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_readings(fields)
 
 
-def typed_readings(fields: DataFrame) -> DataFrame:
-    """Typed columns and a ``problem`` label for status fields; text is kept unchanged."""
-    return fields.select(
-        "file_name",
-        "line_no",
-        "period",
-        "station_id",
-        F.col("bikes").alias("bikes_text"),
-        F.col("docks").alias("docks_text"),
-        strict_int("bikes").alias("bikes"),
-        strict_int("docks").alias("docks"),
-        problem(("station_id", "bikes", "docks")).alias("problem"),
-    )
-
-
 STATUS_INGEST_SQL = f"""
 WITH {_FIELDS_CTE.lstrip()}
 SELECT file_name, line_no, period, station_id, bikes AS bikes_text, docks AS docks_text,
