@@ -26,6 +26,7 @@ MISSING_TOKEN = "NA"
 
 # An optional sign and ASCII digits, the whole text; \z so a final newline fails.
 STRICT_INT_PATTERN = r"\A[+-]?[0-9]+\z"
+STRICT_INT_CAPTURE = r"\A([+-]?[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -62,21 +63,25 @@ def split_fields(line: Column | str) -> Column:
 
 
 def is_missing(value: Column | str) -> Column:
-    """True when a field is NULL, empty or exactly ``NA`` (case-sensitive, untrimmed)."""
-    value = _col(value)
-    return value.isNull() | (value == "") | (value == MISSING_TOKEN)
+    """True when a field is NULL, empty or exactly ``NA`` (case-sensitive, untrimmed).
+
+    The field is referenced once, so the test stays cheap when Catalyst
+    inlines the field's expression into a pushed-down filter.
+    """
+    return F.coalesce(_col(value), F.lit("")).isin("", MISSING_TOKEN)
 
 
 def strict_int(value: Column | str) -> Column:
     """The field as INT when it is a strict 32-bit integer, else NULL.
 
     Strict means an optional sign and ASCII digits only: ``+7``, ``-1`` and
-    ``0112`` pass; `` 5``, ``5.0``, ``na`` and ``2147483648`` do not.
+    ``0112`` pass; `` 5``, ``5.0``, ``na`` and ``2147483648`` do not. The
+    pattern keeps only text that is wholly such a number, and the cast rejects
+    values beyond 32 bits.
     """
-    value = _col(value)
-    return F.when(value.rlike(STRICT_INT_PATTERN), value.try_cast("int"))
+    return F.regexp_extract(_col(value), STRICT_INT_CAPTURE, 1).try_cast("int")
 
 
 def is_strict_int(value: Column | str) -> Column:
     """True when :func:`strict_int` parses the field (NULL input gives False)."""
-    return F.coalesce(strict_int(value).isNotNull(), F.lit(False))
+    return strict_int(value).isNotNull()

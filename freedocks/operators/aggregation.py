@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freedocks.functions import dock_pct, strict_int
-from freedocks.operators.cleaning import KEY_FIELDS, all_strict, any_missing, guard
-from freedocks.operators.selection import LINE_ORDER
+from freedocks.operators.cleaning import KEY_FIELDS, check_on_error, all_strict, any_missing
+from freedocks.operators.selection import LINE_ORDER, pick_first
 
 
 def network_totals(picked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -52,6 +52,39 @@ def missing_share_by_month(fields: DataFrame, by: Sequence[str] = ("period",)) -
     return agg.withColumn("missing_share", F.try_divide(F.col("n_missing").cast("double"), F.col("n_rows")))
 
 
+def typed_status(fields: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """One projection with the typed counts and the month job's line flags.
+
+    ``_valid``: station, bikes and docks all strict integers. ``_malformed``:
+    all three present but one not strict (the lines that stop the month job).
+    ``_missing``: a data line missing one of them. Each line is split once,
+    in the projection below this one.
+    """
+    data = F.col("is_data") if "is_data" in fields.columns else F.lit(True)
+    present = data & ~any_missing()
+    valid = present & all_strict(KEY_FIELDS)
+    return fields.select(
+        *by,
+        *order_by,
+        "station_id",
+        strict_int("bikes").alias("bikes"),
+        strict_int("docks").alias("docks"),
+        valid.alias("_valid"),
+        (present & ~valid).alias("_malformed"),
+        data.alias("_data"),
+        (data & any_missing()).alias("_missing"),
+    )
+
+
+MALFORMED_MESSAGE = "a status line has a station, bikes or docks value that is not a strict integer"
+
+
+def month_check(on_error: str) -> tuple[F.Column, F.Column] | None:
+    """The month job's stop condition for ``pick_first``, or None when malformed lines are dropped."""
+    check_on_error(on_error)
+    return None if on_error == "drop" else (~F.col("_malformed"), F.lit(MALFORMED_MESSAGE))
+
+
 def month_summary(
     fields: DataFrame,
     by: Sequence[str] = ("period",),
@@ -64,36 +97,27 @@ def month_summary(
     missing a key value, and, over the first valid line of each station (the
     month job's pick), ``stations``, ``bikes``, ``docks`` and ``pct``.
 
-    Every line flows into one two-level aggregation. The first level groups by
-    ``by`` and station; lines that are not valid readings share a NULL station
-    key, so they are counted but never picked, and a month made only of bad
-    lines, or only of a header, still keeps its row. Both levels aggregate
-    partially before their shuffle, so the shuffled volume is one row per
-    station and month per map task.
+    Every line flows into one aggregation (:func:`pick_first`); lines that are
+    not valid readings are counted but never picked, so a month made only of
+    bad lines, or only of a header, still keeps its row. ``fields`` should
+    keep header lines (``status_fields(keep_headers=True)``) for that.
     """
-    data = F.col("is_data") if "is_data" in fields.columns else F.lit(True)
-    present = data & ~any_missing()
-    valid = present & all_strict(KEY_FIELDS)
-    # Lines with a malformed value are never picked; "fail" also stops the job on them,
-    # while "drop" still counts them as data lines.
-    checked = fields
-    if on_error != "drop":
-        checked = fields.where(guard(~present | valid, F.lit("status line is not strict integers"), on_error))
-    first = F.min(
-        F.when(valid, F.struct(*order_by, strict_int("bikes").alias("bikes"), strict_int("docks").alias("docks")))
-    )
-    per_station = checked.groupBy(*by, F.when(valid, F.col("station_id")).alias("_station")).agg(
-        first.alias("_first"),
-        F.count_if(data).alias("n_rows"),
-        F.count_if(data & any_missing()).alias("n_missing"),
+    typed = typed_status(fields, by, order_by)
+    picked = pick_first(
+        typed,
+        order_by=order_by,
+        by=by,
+        keep=F.col("_valid"),
+        counts={"n_rows": F.count_if("_data"), "n_missing": F.count_if("_missing")},
+        check=month_check(on_error),
     )
     zero = F.lit(0).cast("long")
-    totals = per_station.groupBy(*by).agg(
+    totals = picked.groupBy(*by).agg(
         F.coalesce(F.sum("n_rows"), zero).alias("n_rows"),
         F.coalesce(F.sum("n_missing"), zero).alias("n_missing"),
-        F.count("_first").alias("stations"),
-        F.coalesce(F.sum(F.col("_first.bikes").cast("long")), zero).alias("bikes"),
-        F.coalesce(F.sum(F.col("_first.docks").cast("long")), zero).alias("docks"),
+        F.count(order_by[0]).alias("stations"),
+        F.coalesce(F.sum(F.col("bikes").cast("long")), zero).alias("bikes"),
+        F.coalesce(F.sum(F.col("docks").cast("long")), zero).alias("docks"),
     )
     return totals.select(
         *by,

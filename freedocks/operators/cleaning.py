@@ -6,9 +6,11 @@ strict integer. The station job has no missing-value filter and stops on any
 count that is not a strict integer. ``on_error="drop"`` skips such lines
 instead of stopping.
 
-Checks that can stop a job sit in a filter, never in a projection, so Catalyst
-cannot prune them away and they run on every line, including lines a later
-step discards.
+The jobs themselves check lines inside their aggregation (see
+:mod:`freedocks.operators.selection`); the filters here serve line-level
+queries and streams. A check that can stop a job sits in a filter or a
+grouping key, never in a projection Catalyst could prune, so it runs on every
+line, including lines a later step discards.
 """
 
 from __future__ import annotations
@@ -26,14 +28,14 @@ KEY_FIELDS = ("station_id", "bikes", "docks")
 ON_ERROR = ("fail", "drop")
 
 
-def _check_on_error(on_error: str) -> None:
+def check_on_error(on_error: str) -> None:
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, got {on_error!r}")
 
 
 def guard(ok: Column, message: Column, on_error: str) -> Column:
     """A filter condition: keep rows where ``ok``; otherwise fail the job or drop the row."""
-    _check_on_error(on_error)
+    check_on_error(on_error)
     ok = F.coalesce(ok, F.lit(False))
     if on_error == "drop":
         return ok
@@ -100,7 +102,7 @@ def parse_counts(df: DataFrame, numeric_id: bool, on_error: str = "fail") -> Dat
 
 
 def valid_counts(df: DataFrame, on_error: str = "fail") -> DataFrame:
-    """The month job's cleaning: drop missing values, then check id and counts (#10, #11)."""
+    """The month job's cleaning as filters: drop missing values, then check id and counts."""
     return parse_counts(filter_valid(df), numeric_id=True, on_error=on_error)
 
 

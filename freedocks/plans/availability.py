@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freedocks.functions import dock_pct, format_pct, strict_int
-from freedocks.operators.aggregation import month_summary, network_totals, with_pct
-from freedocks.operators.cleaning import all_strict, parse_counts, project_status, valid_counts
+from freedocks.operators.aggregation import month_check, month_summary, network_totals, typed_status, with_pct
+from freedocks.operators.cleaning import all_strict, check_on_error
 from freedocks.operators.selection import LINE_ORDER, first_per_station
 
 REPORT_KEY = "mes"
 
+COUNTS_MESSAGE = "a status line has a bikes or docks value that is not a strict integer"
+
 
 def month_report_line(pct: str = "pct") -> F.Column:
     """The month job's output line: ``mes``, a tab and the percentage text."""
@@ -40,11 +42,13 @@ def first_valid_readings(
 ) -> DataFrame:
     """The first valid reading of each station per ``by`` group (the month job's pick).
 
-    Lines missing a station, bikes or docks value are dropped before picking;
-    a present value that is not a strict integer stops the job, or with
-    ``on_error="drop"`` drops the line. Station ids stay text.
+    Lines missing a station, bikes or docks value are never picked; a present
+    value that is not a strict integer stops the job, or with
+    ``on_error="drop"`` is never picked either. Station ids stay text. Returns
+    ``*by, station_id, *order_by, bikes, docks`` with the counts as INT.
     """
-    return first_per_station(valid_counts(fields, on_error), order_by=order_by, by=by)
+    typed = typed_status(fields, by, order_by)
+    return first_per_station(typed, order_by=order_by, by=by, keep=F.col("_valid"), check=month_check(on_error))
 
 
 def network_dock_pct(
@@ -99,8 +103,20 @@ def station_dock_pct(
     The station key is the raw id text, the empty string when absent, so
     ``NA``, ``7`` and ``07`` are three stations.
     """
-    parsed = parse_counts(project_status(fields, passthrough=(*by, *order_by)), numeric_id=False, on_error=on_error)
-    picked = first_per_station(parsed, order_by=order_by, by=by)
+    check_on_error(on_error)
+    data = F.col("is_data") if "is_data" in fields.columns else F.lit(True)
+    counts_ok = all_strict(("bikes", "docks"))
+    typed = fields.select(
+        *by,
+        *order_by,
+        F.coalesce("station_id", F.lit("")).alias("station_id"),
+        strict_int("bikes").alias("bikes"),
+        strict_int("docks").alias("docks"),
+        (data & counts_ok).alias("_ok"),
+        data.alias("_data"),
+    )
+    check = None if on_error == "drop" else (F.col("_ok") | ~F.col("_data"), F.lit(COUNTS_MESSAGE))
+    picked = first_per_station(typed, order_by=order_by, by=by, keep=F.col("_ok"), check=check)
     pct = dock_pct("bikes", "docks")
     return picked.select(*by, "station_id", "bikes", "docks", pct.alias("pct"), format_pct(pct).alias("pct_text"))
 

@@ -33,11 +33,11 @@ def test_flagship_scan_is_pruned_and_filtered(spark, data_root):
 
 def test_first_reading_is_reduced_before_the_shuffle(spark, data_root):
     plan = plan_of(q.monthly_dock_pct(spark, f"{data_root}/sf0.001"))
-    # Reading the tree bottom-up: the partial min runs below (before) the first exchange.
-    partial = plan.find("partial_min")
-    exchanges = [m.start() for m in re.finditer("Exchange hashpartitioning", plan)]
-    assert partial > max(exchanges)
-    assert "partial_count" in plan and "partial_sum" in plan
+    # The tree prints root first: the text after the last exchange is the map side of the first shuffle.
+    map_side = plan[[m.start() for m in re.finditer("Exchange hashpartitioning", plan)][-1]:]
+    assert "HashAggregate" in map_side and "partial_min_by" in map_side
+    assert "Sort [" not in map_side
+    assert "split(line" in map_side and map_side.count("split(line") == 1
 
 
 def test_usage_sheet_scan_reads_only_its_columns(spark, data_root):
