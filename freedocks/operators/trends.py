@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freedocks.functions import month_name, period_month, period_year
+from freedocks.operators.ordering import sort_by_month
 
 DEFAULT_YEARS = (2019, 2020, 2023)
 
+__all__ = ["compare_years", "fill_bad_months", "month_position", "sort_by_month", "split_period", "usage_series"]
+
 
 def split_period(df: DataFrame, period_col: str = "period", strict: bool = True) -> DataFrame:
     """Add ``year`` and ``month``: the integers before and after the first ``_`` of the period.
@@ -28,11 +31,6 @@ def split_period(df: DataFrame, period_col: str = "period", strict: bool = True)
     )
 
 
-def sort_by_month(df: DataFrame) -> DataFrame:
-    """Order rows by month number, then year (earlier years first within a month)."""
-    return df.orderBy("month", "year")
-
-
 def month_position(order: Sequence[str] = ("month", "year")) -> "F.Column":
     """``pos``: 1 plus the number of rows sorting strictly before this one; ties share it.
 

@@ -1,0 +1 @@
+"""The jobs as lazy DataFrame plans: availability, usage series, typed readings."""

@@ -85,3 +85,23 @@ def test_sheet_merge_replaces_covered_months_and_is_idempotent(spark):
     assert len(rows) == len(F_SHEET) + 2 - 3 + 2
     again = upsert_usage_sheet(computed, merged.selectExpr("ano_mes AS period", "porcentaje AS pct"))
     assert sorted(r[:2] for r in again.collect()) == sorted(r[:2] for r in rows)
+
+
+def test_sheet_versions_replace_without_deleting(spark, scratch):
+    import os
+
+    from freedocks.sinks.sheet import read_sheet, write_sheet_version
+    from freedocks.sources.results import as_sheet
+
+    root = os.path.join(scratch, "sheet")
+    first = as_sheet(sheet(spark))
+    assert write_sheet_version(first, root) == 1
+    computed = spark.createDataFrame([("2023_09", 70.0)], "period STRING, pct DOUBLE")
+    current = read_sheet(spark, root).selectExpr("ano_mes AS period", "porcentaje AS pct")
+    merged = upsert_usage_sheet(computed, current).drop("source")
+    assert write_sheet_version(merged, root) == 2
+    rows = sorted(tuple(r) for r in read_sheet(spark, root).collect())
+    assert ("2023_09", 70.0) in rows and not any(r[0] == "2023_9" for r in rows)
+    assert os.path.isdir(os.path.join(root, "version=1"))
+    again = upsert_usage_sheet(computed, read_sheet(spark, root).selectExpr("ano_mes AS period", "porcentaje AS pct"))
+    assert sorted(tuple(r) for r in again.drop("source").collect()) == rows
