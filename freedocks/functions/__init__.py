@@ -18,10 +18,9 @@ from freedocks.functions.fields import (
     MISSING_TOKEN,
     STATION_ID,
     STRICT_INT_PATTERN,
-    field,
     is_missing,
     is_strict_int,
-    leading_fields,
+    line_field,
     split_fields,
     strict_int,
 )
@@ -39,11 +38,10 @@ __all__ = [
     "STRICT_INT_PATTERN",
     "base_name",
     "dock_pct",
-    "field",
     "format_pct",
     "is_missing",
     "is_strict_int",
-    "leading_fields",
+    "line_field",
     "month_name",
     "parse_pct",
     "period_month",

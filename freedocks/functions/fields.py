@@ -26,26 +26,27 @@ MISSING_TOKEN = "NA"
 
 # An optional sign and ASCII digits, the whole text; \z so a final newline fails.
 STRICT_INT_PATTERN = r"\A[+-]?[0-9]+\z"
-STRICT_INT_CAPTURE = r"\A([+-]?[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def leading_fields(line: Column | str, n: int = MIN_FIELDS) -> Column:
-    """The first ``n`` comma-separated fields of ``line``, without splitting the rest.
+def line_field(line: Column | str, position: int) -> Column:
+    """Field ``position`` (0-based) of a comma-separated line; NULL when empty or absent.
 
-    The split stops after ``n`` fields, so a long trailing value (such as a
-    ``traffic`` field of several thousand characters) is never cut into pieces.
-    The last element of the array holds the unsplit remainder.
+    Read with byte-level ``substring_index`` on the line itself: no array is
+    built and the rest of the line (such as a ``traffic`` value of several
+    thousand characters) is never decoded. The expression stays cheap when
+    Catalyst copies it into a pushed-down filter.
     """
-    return F.split(_col(line), ",", n + 1)
-
-
-def field(parts: Column, position: int) -> Column:
-    """Field ``position`` (0-based) of a split line; NULL when empty or absent."""
-    return F.nullif(F.get(parts, position), F.lit(""))
+    line = _col(line)
+    value = F.substring_index(F.substring_index(line, ",", position + 1), ",", -1)
+    if position > 0:
+        # The field exists only when the line has at least `position` commas.
+        before = F.substring_index(line, ",", position)
+        value = F.when(F.octet_length(before) < F.octet_length(line), value)
+    return F.nullif(value, F.lit(""))
 
 
 def split_fields(line: Column | str) -> Column:
@@ -76,10 +77,11 @@ def strict_int(value: Column | str) -> Column:
 
     Strict means an optional sign and ASCII digits only: ``+7``, ``-1`` and
     ``0112`` pass; `` 5``, ``5.0``, ``na`` and ``2147483648`` do not. The
-    pattern keeps only text that is wholly such a number, and the cast rejects
+    pattern admits only text that is wholly such a number, and the cast rejects
     values beyond 32 bits.
     """
-    return F.regexp_extract(_col(value), STRICT_INT_CAPTURE, 1).try_cast("int")
+    value = _col(value)
+    return F.when(value.rlike(STRICT_INT_PATTERN), value.try_cast("int"))
 
 
 def is_strict_int(value: Column | str) -> Column:

@@ -21,8 +21,7 @@ from freedocks.functions import (
     MECHANICAL,
     STATION_ID,
     base_name,
-    field,
-    leading_fields,
+    line_field,
     period_of_file,
 )
 
@@ -66,21 +65,17 @@ def status_fields(
     data = is_data_line()
     if not keep_headers:
         lines = lines.where(data)
-    passthrough = ["file_name", "line_no", period_of_file("file_name").alias("period")]
-    if with_line:
-        passthrough.append("line")
-    if keep_headers:
-        passthrough.append(F.coalesce(data, F.lit(False)).alias("is_data"))
-    # Split each line once; the fields below read from the split array.
-    split = lines.select(*passthrough, leading_fields("line").alias("_parts"))
+    cols = ["file_name", "line_no", period_of_file("file_name").alias("period")]
     positions = [("station_id", STATION_ID), ("bikes", BIKES)]
     if all_leading:
         positions += [("mechanical", MECHANICAL), ("ebike", EBIKE)]
     positions.append(("docks", DOCKS))
-    kept = [c for c in split.columns if c != "_parts"]
-    front = ["file_name", "line_no", "period"]
-    back = [c for c in kept if c not in front]
-    return split.select(*front, *[field("_parts", i).alias(name) for name, i in positions], *back)
+    cols += [line_field("line", i).alias(name) for name, i in positions]
+    if with_line:
+        cols.append("line")
+    if keep_headers:
+        cols.append(F.coalesce(data, F.lit(False)).alias("is_data"))
+    return lines.select(*cols)
 
 
 def union_line_tables(tables: Iterable[DataFrame]) -> DataFrame:

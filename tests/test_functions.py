@@ -9,6 +9,7 @@ from freedocks.functions import (
     dock_pct,
     format_pct,
     is_missing,
+    line_field,
     month_name,
     parse_pct,
     period_month,
@@ -103,6 +104,28 @@ def test_dock_pct_matches_python(spark, bikes, docks):
         assert got == docks / (bikes + docks) * 100
 
 
+@pytest.mark.parametrize(
+    "line,fields",
+    [
+        ("1,2,3,4,5,6", ["1", "2", "3", "4", "5"]),
+        ("1,2,3,4", ["1", "2", "3", "4", None]),
+        ("1,2,3,4,", ["1", "2", "3", "4", None]),
+        (",,,,", [None, None, None, None, None]),
+        ("", [None, None, None, None, None]),
+        ("abc", ["abc", None, None, None, None]),
+        ('359,21,"12,0",9,0,1546561860', ["359", "21", '"12', '0"', "9"]),
+        ("ñ,é,ü,ß,ø,x", ["ñ", "é", "ü", "ß", "ø"]),
+        (" 5,NA,na,,+7", [" 5", "NA", "na", None, "+7"]),
+    ],
+)
+def test_line_field_matches_splitting(spark, line, fields):
+    df = spark.createDataFrame([(line,)], "v STRING")
+    got = list(df.select(*[line_field("v", i) for i in range(5)]).first())
+    assert got == fields
+    expected = [(p if p != "" else None) for p in (line.split(",") + [None] * 5)[:5]]
+    assert got == expected
+
+
 def test_missing_is_case_sensitive_and_untrimmed(spark):
     df = spark.createDataFrame([(v,) for v in [None, "", "NA", "na", " NA", "0"]], "v STRING")
     assert [r[0] for r in df.select(is_missing("v")).collect()] == [True, True, True, False, False, False]

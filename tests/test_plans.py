@@ -37,7 +37,9 @@ def test_first_reading_is_reduced_before_the_shuffle(spark, data_root):
     map_side = plan[[m.start() for m in re.finditer("Exchange hashpartitioning", plan)][-1]:]
     assert "HashAggregate" in map_side and "partial_min_by" in map_side
     assert "Sort [" not in map_side
-    assert "split(line" in map_side and map_side.count("split(line") == 1
+    # The only filter before the shuffle is the header and blank-line test; validity is part of the grouping key.
+    filters = re.findall(r"Filter \((.*)", map_side)
+    assert len(filters) == 1 and "substring_index" not in filters[0]
 
 
 def test_usage_sheet_scan_reads_only_its_columns(spark, data_root):
