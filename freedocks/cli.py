@@ -4,10 +4,13 @@
     python -m freedocks.cli station_dock_report <input> <output>
     python -m freedocks.cli station_dock_report_by_month <input> <output>
     python -m freedocks.cli usage_series <input> <output>
+    python -m freedocks.cli usage_sheet_upsert <input> <sheet_root> [--seed <sheet.parquet|sheet.csv>]
 
 ``<input>`` is either a Parquet line table (``file_name, line_no, line``) or
 CSV status files (a file, a folder of year folders, or a glob). The output path
-must not exist. The job's wall time is printed to standard error.
+must not exist, except for ``usage_sheet_upsert``, whose output is a versioned
+sheet folder that gains a version per run (``--seed`` loads the hand-kept
+sheet as its first version). The job's wall time is printed to standard error.
 """
 
 from __future__ import annotations
@@ -17,14 +20,17 @@ import sys
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freedocks.functions import period_of_file
 from freedocks.operators.selection import LINE_ORDER
 from freedocks.plans import availability, usage
-from freedocks.session import build_session
+from freedocks.session import build_session, shared_dir
 from freedocks.sinks.reports import sink_month_report, sink_station_report, sink_station_reports_by_month
+from freedocks.sinks.sheet import read_sheet, write_sheet_version
 from freedocks.sources.csv_files import CSV_ORDER, scan_monthly_files, scan_status_csv
 from freedocks.sources.lines import read_line_table, status_fields
+from freedocks.sources.results import as_sheet, scan_results
 
 
 def _fields(spark: SparkSession, path: str, keep_headers: bool = False) -> tuple[DataFrame, tuple[str, ...]]:
@@ -67,11 +73,25 @@ def usage_series(spark: SparkSession, src: str, out: str, on_error: str) -> None
     usage.results_table(series).write.mode("errorifexists").parquet(out)
 
 
+def usage_sheet_upsert(spark: SparkSession, src: str, out: str, on_error: str, seed: str | None = None) -> None:
+    """Merge freshly computed monthly percentages into the versioned results sheet at ``out``."""
+    if seed:
+        fmt = "csv" if seed.endswith(".csv") else "parquet"
+        write_sheet_version(as_sheet(scan_results(spark, seed, format=fmt)), out)
+    fields, order = _fields(spark, src)
+    computed = availability.monthly_dock_pct(fields, on_error=on_error, order_by=order).select("period", "pct")
+    current = read_sheet(spark, out).select(F.col("ano_mes").alias("period"), F.col("porcentaje").alias("pct"))
+    merged = usage.upsert_usage_sheet(computed, current).drop("source")
+    # Materialise the merge before writing next to the version it was read from.
+    write_sheet_version(merged.checkpoint(), out)
+
+
 JOBS = {
     "month_dock_report": month_dock_report,
     "station_dock_report": station_dock_report,
     "station_dock_report_by_month": station_dock_report_by_month,
     "usage_series": usage_series,
+    "usage_sheet_upsert": usage_sheet_upsert,
 }
 
 
@@ -82,10 +102,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output")
     parser.add_argument("--on-error", choices=("fail", "drop"), default="fail")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--seed", default=None, help="results sheet to load as the first version (usage_sheet_upsert)")
     args = parser.parse_args(argv)
     spark = build_session(f"freedocks-{args.job}", master=args.master)
+    shared_dir(spark)
     started = time.monotonic()
-    JOBS[args.job](spark, args.input, args.output, args.on_error)
+    if args.job == "usage_sheet_upsert":
+        usage_sheet_upsert(spark, args.input, args.output, args.on_error, seed=args.seed)
+    else:
+        JOBS[args.job](spark, args.input, args.output, args.on_error)
     print(f"{args.job} finished in {time.monotonic() - started:.1f} s", file=sys.stderr)
     return 0
 

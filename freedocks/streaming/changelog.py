@@ -11,15 +11,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch_id"
 
 
-def append_changes(changes: DataFrame, path: str, batch_id: int) -> None:
-    """Append the rows a micro-batch changed, tagged with its id."""
-    changes.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long")).write.mode("append").parquet(path)
+def append_changes(changes: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Append the rows a micro-batch changed, tagged with its id.
+
+    ``partition_by`` lays the log out in folders by those key columns, so a
+    reader that needs a few keys' current rows reads only their folders.
+    """
+    writer = changes.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long")).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,9 +39,29 @@ def latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return log.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").drop("_rn", BATCH_COL)
 
 
-def read_current(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """Read a change log folder and return its current table."""
+def read_current(
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str],
+    schema: str | None = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """Read a change log folder and return its current table, columns in ``schema`` order.
+
+    ``where`` restricts the log before the latest row per key is taken; on a
+    partition column of the log it prunes the folders read.
+    """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(f"{schema}, {BATCH_COL} BIGINT")
-    return latest_rows(reader.parquet(path), keys)
+    log = reader.parquet(path)
+    if where is not None:
+        log = log.where(where)
+    current = latest_rows(log, keys)
+    if schema is None:
+        return current
+    return current.select(*_names(schema))
+
+
+def _names(schema: str) -> list[str]:
+    return [part.strip().split()[0] for part in schema.split(",")]

@@ -60,9 +60,10 @@ def monthly_path(output_root: str) -> str:
     return os.path.join(output_root, "monthly")
 
 
-def current_first_readings(spark: SparkSession, output_root: str) -> DataFrame:
-    """The current first reading of every month and station."""
-    return read_current(spark, stations_path(output_root), STATION_KEYS, STATION_SCHEMA)
+def current_first_readings(spark: SparkSession, output_root: str, periods: list[str] | None = None) -> DataFrame:
+    """The current first reading of every month and station, or of the given months only."""
+    where = None if periods is None else F.col("period").isin(periods)
+    return read_current(spark, stations_path(output_root), STATION_KEYS, STATION_SCHEMA, where=where)
 
 
 def current_monthly_pct(spark: SparkSession, output_root: str) -> DataFrame:
@@ -73,9 +74,11 @@ def current_monthly_pct(spark: SparkSession, output_root: str) -> DataFrame:
 def _upsert(output_root: str):
     def apply(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        append_changes(changed, stations_path(output_root), batch_id)
-        periods = changed.select("period").distinct()
-        stations = current_first_readings(spark, output_root).join(periods, "period", "left_semi")
+        append_changes(changed, stations_path(output_root), batch_id, partition_by=MONTH_KEYS)
+        # The months a batch touched: at most one per month of the calendar, so the list is
+        # small. As literals they prune the month-partitioned station log to those folders.
+        touched = [r.period for r in changed.select("period").distinct().collect()]
+        stations = current_first_readings(spark, output_root, periods=touched)
         totals = with_pct(network_totals(stations, by=MONTH_KEYS))
         append_changes(totals, monthly_path(output_root), batch_id)
 

@@ -35,3 +35,21 @@ def test_month_job_from_a_line_table(spark, scratch):
     assert cli.main(["month_dock_report", path, out, "--on-error", "drop"]) == 0
     text = open(glob.glob(os.path.join(out, "period=2020_01", "part-*"))[0]).read()
     assert text == "mes\t70.00 %\n"
+
+
+def test_sheet_upsert_adds_a_version_and_is_idempotent(spark, scratch):
+    from freedocks.sinks.sheet import read_sheet
+
+    lines = os.path.join(scratch, "lines.parquet")
+    line_table(spark, {"d/2019/2019_01_STATIONS.csv": A, "d/2020/2020_01_STATIONS.csv": C}).write.parquet(lines)
+    seed = os.path.join(scratch, "seed.csv")
+    with open(seed, "w") as fh:
+        fh.write("Año_Mes,Porcentaje\n2019_1,10.0\n2019_02,61.0\n2019_02,61.0\n")
+    sheet = os.path.join(scratch, "sheet")
+    cli.usage_sheet_upsert(spark, lines, sheet, "fail", seed=seed)
+    first = sorted(tuple(r) for r in read_sheet(spark, sheet).collect())
+    assert [r for r in first if r[0] != "2019_02"] == sorted([("2019_01", 43.529411764705884), ("2020_01", 70.0)])
+    assert first.count(("2019_02", 61.0)) == 2
+    cli.usage_sheet_upsert(spark, lines, sheet, "fail")
+    assert sorted(tuple(r) for r in read_sheet(spark, sheet).collect()) == first
+    assert sorted(os.listdir(sheet)) == ["version=1", "version=2", "version=3"]
