@@ -9,8 +9,6 @@ with no CSV quoting rules.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,12 +74,3 @@ def status_fields(
     if keep_headers:
         cols.append(F.coalesce(data, F.lit(False)).alias("is_data"))
     return lines.select(*cols)
-
-
-def union_line_tables(tables: Iterable[DataFrame]) -> DataFrame:
-    """Stack several line tables, as a folder of files stacks its files."""
-    tables = list(tables)
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out

@@ -2,16 +2,22 @@
 
 Status files land as line tables (``file_name, line_no, line``), one or more
 whole files per Parquet file, in any order. A streaming aggregation keeps, per
-month and station, the first valid line by ``(file_name, line_no)``: a
-``min`` over the line's position, so a file that lands after a later one
-still wins, and a file delivered twice changes nothing. The state lives in the
-checkpoint with the source's progress, so a restart neither loses nor repeats
-a file.
-
-Each micro-batch upserts the stations it changed into the ``stations`` change
-log and recomputes the totals of the months it touched into the ``monthly``
-change log (see :mod:`freedocks.streaming.changelog`). Both recomputations
-are Spark jobs over tables whose size is bounded by months times stations.
+month, station and file, the first valid line: ``min(line_no)`` and the
+counts at it (``min_by``), numeric buffers that Spark aggregates by hash, with
+no sort of the arriving lines. A minimum does not depend on arrival order, so
+a file that lands after a later one still wins, and a file delivered twice
+changes nothing. The state lives in the checkpoint with the source's
+progress, so a restart neither loses nor repeats a file.
+
+Each micro-batch then, for the months it touched (see
+:mod:`freedocks.streaming.changelog`):
+
+1. appends its changed (month, station, file) rows to the ``station_files`` log;
+2. picks each changed station's first file and appends it to the ``stations`` log;
+3. recomputes those months' totals into the ``monthly`` log.
+
+Steps 2 and 3 are Spark jobs over logs partitioned by month and pruned to the
+touched months; their size is bounded by months, stations and files.
 """
 
 from __future__ import annotations
@@ -27,6 +33,7 @@ from freedocks.operators.cleaning import valid_counts
 from freedocks.sources.lines import LINE_SCHEMA, status_fields
 from freedocks.streaming.changelog import append_changes, read_current
 
+FILE_KEYS = ("period", "station_id", "file_name")
 STATION_KEYS = ("period", "station_id")
 MONTH_KEYS = ("period",)
 STATION_SCHEMA = "period STRING, station_id STRING, file_name STRING, line_no BIGINT, bikes INT, docks INT"
@@ -46,10 +53,17 @@ def read_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
 
 
 def first_reading_updates(lines: DataFrame) -> DataFrame:
-    """Streaming aggregation: the first valid reading per month and station seen so far."""
+    """Streaming aggregation: the first valid reading per month, station and file seen so far."""
     valid = valid_counts(status_fields(lines), on_error="drop")
-    first = F.min(F.struct("file_name", "line_no", "bikes", "docks")).alias("_first")
-    return valid.groupBy(*STATION_KEYS).agg(first).select(*STATION_KEYS, "_first.*")
+    return valid.groupBy(*FILE_KEYS).agg(
+        F.min("line_no").alias("line_no"),
+        F.min_by("bikes", "line_no").alias("bikes"),
+        F.min_by("docks", "line_no").alias("docks"),
+    )
+
+
+def station_files_path(output_root: str) -> str:
+    return os.path.join(output_root, "station_files")
 
 
 def stations_path(output_root: str) -> str:
@@ -74,13 +88,25 @@ def current_monthly_pct(spark: SparkSession, output_root: str) -> DataFrame:
 def _upsert(output_root: str):
     def apply(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        append_changes(changed, stations_path(output_root), batch_id, partition_by=MONTH_KEYS)
-        # The months a batch touched: at most one per month of the calendar, so the list is
-        # small. As literals they prune the month-partitioned station log to those folders.
-        touched = [r.period for r in changed.select("period").distinct().collect()]
-        stations = current_first_readings(spark, output_root, periods=touched)
-        totals = with_pct(network_totals(stations, by=MONTH_KEYS))
-        append_changes(totals, monthly_path(output_root), batch_id)
+        changed = changed.persist()
+        try:
+            append_changes(changed, station_files_path(output_root), batch_id, partition_by=MONTH_KEYS)
+            # The months a batch touched: at most one per month of the calendar, so the list is
+            # small. As literals they prune the month-partitioned logs to those folders.
+            touched = [r.period for r in changed.select("period").distinct().collect()]
+            in_touched = F.col("period").isin(touched)
+            candidates = read_current(
+                spark, station_files_path(output_root), FILE_KEYS, STATION_SCHEMA, where=in_touched
+            )
+            first = F.min(F.struct("file_name", "line_no", "bikes", "docks")).alias("_first")
+            firsts = candidates.groupBy(*STATION_KEYS).agg(first).select(*STATION_KEYS, "_first.*")
+            changed_stations = firsts.join(changed.select(*STATION_KEYS).distinct(), list(STATION_KEYS), "left_semi")
+            append_changes(changed_stations, stations_path(output_root), batch_id, partition_by=MONTH_KEYS)
+            stations = current_first_readings(spark, output_root, periods=touched)
+            totals = with_pct(network_totals(stations, by=MONTH_KEYS))
+            append_changes(totals, monthly_path(output_root), batch_id)
+        finally:
+            changed.unpersist()
 
     return apply
 

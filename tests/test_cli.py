@@ -11,6 +11,9 @@ from tests.test_jobs import A, B, C
 from tests.test_sources_sinks import write_file
 
 
+# Status files and sheets here are made up for the tests.
+
+
 def test_month_and_station_jobs_from_csv_folders(spark, scratch):
     src = os.path.join(scratch, "in")
     write_file(src, "2019/2019_01_STATIONS.csv", A)

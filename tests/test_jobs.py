@@ -7,6 +7,7 @@ from freedocks.plans import availability
 from freedocks.sources.lines import status_fields
 from tests.conftest import line_table
 
+# Made-up status lines for the tests, dirty on purpose (missing values, ragged rows, conflicting readings).
 HEADER = "station_id,bikes,c2,c3,docks"
 A = [HEADER, "1,5,3,2,15", "2,10,10,0,0", "10,0,0,0,20", "3,31,30,1,1", "1,5,4,1,15", "4,2,1,1,1"]
 B = [

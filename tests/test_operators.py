@@ -19,6 +19,8 @@ from freedocks.sources.results import scan_results
 from tests.conftest import line_table
 from tests.test_jobs import B, HEADER
 
+# The status lines below are made up for the tests and malformed on purpose.
+
 
 def test_project_status_keeps_three_positions(spark):
     fields = status_fields(line_table(spark, {"d/2019/2019_01_STATIONS.csv": [HEADER, ",1,2,3,4", "7,1,2,3"]}))

@@ -10,6 +10,7 @@ from freedocks.plans import availability
 from freedocks.sources.lines import status_fields
 from tests.conftest import line_table
 
+# Generated status lines are made up for the tests and include malformed values on purpose.
 HEADER = "station_id,bikes,c2,c3,docks"
 
 ids = st.sampled_from(["1", "2", "07", "7", "112", "NA", "", "x"])

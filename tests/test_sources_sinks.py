@@ -14,6 +14,9 @@ from tests.conftest import line_table
 from tests.test_jobs import A, B, C, HEADER
 
 
+# Files written here hold made-up status lines, some malformed on purpose.
+
+
 def write_file(root, rel, lines):
     path = os.path.join(root, rel)
     os.makedirs(os.path.dirname(path), exist_ok=True)

@@ -9,6 +9,7 @@ from freedocks.streaming.ingest import read_ingested, read_quarantine, start_sta
 from tests.conftest import line_table
 from tests.test_jobs import A, B, C, HEADER
 
+# Made-up status files for the tests; some lines are malformed on purpose.
 FILES = {
     "drop_000/2019/2019_01_STATIONS.csv": A,
     "drop_001/2019/2019_01_STATIONS.csv": [HEADER, "1,0,0,0,9", "99,1,0,0,1"],
