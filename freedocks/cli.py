@@ -5,17 +5,24 @@
     python -m freedocks.cli station_dock_report_by_month <input> <output>
     python -m freedocks.cli usage_series <input> <output>
     python -m freedocks.cli usage_sheet_upsert <input> <sheet_root> [--seed <sheet.parquet|sheet.csv>]
+    python -m freedocks.cli status_ingest <landing> <output_root> [--continuous]
+    python -m freedocks.cli first_reading_stream <landing> <output_root> [--continuous]
 
 ``<input>`` is either a Parquet line table (``file_name, line_no, line``) or
 CSV status files (a file, a folder of year folders, or a glob). The output path
 must not exist, except for ``usage_sheet_upsert``, whose output is a versioned
 sheet folder that gains a version per run (``--seed`` loads the hand-kept
-sheet as its first version). The job's wall time is printed to standard error.
+sheet as its first version), and for the two streaming jobs, which read
+line-table files landing below ``<landing>`` and keep their outputs and
+checkpoints under ``<output_root>`` across runs: each run processes what has
+landed and stops, or with ``--continuous`` keeps running. The job's wall time
+is printed to standard error.
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 import time
 
@@ -31,6 +38,8 @@ from freedocks.sinks.sheet import read_sheet, write_sheet_version
 from freedocks.sources.csv_files import CSV_ORDER, scan_monthly_files, scan_status_csv
 from freedocks.sources.lines import read_line_table, status_fields
 from freedocks.sources.results import as_sheet, scan_results
+from freedocks.streaming.first_readings import start_first_reading_stream
+from freedocks.streaming.ingest import start_status_ingest
 
 
 def _fields(spark: SparkSession, path: str, keep_headers: bool = False) -> tuple[DataFrame, tuple[str, ...]]:
@@ -86,6 +95,35 @@ def usage_sheet_upsert(spark: SparkSession, src: str, out: str, on_error: str, s
     write_sheet_version(merged.checkpoint(), out)
 
 
+def status_ingest(spark: SparkSession, landing: str, out: str, continuous: bool = False) -> None:
+    """Land status line files as the typed table by month, with malformed lines quarantined."""
+    queries = start_status_ingest(
+        spark,
+        landing,
+        os.path.join(out, "table"),
+        os.path.join(out, "quarantine"),
+        os.path.join(out, "_checkpoints"),
+        available_now=not continuous,
+    )
+    for query in queries:
+        query.awaitTermination()
+
+
+def first_reading_stream(spark: SparkSession, landing: str, out: str, continuous: bool = False) -> None:
+    """Keep first readings and monthly totals current under ``out``."""
+    query = start_first_reading_stream(
+        spark,
+        landing,
+        out,
+        os.path.join(out, "_checkpoint"),
+        available_now=not continuous,
+        processing_time="1 minute",
+    )
+    query.awaitTermination()
+
+
+STREAMS = {"status_ingest": status_ingest, "first_reading_stream": first_reading_stream}
+
 JOBS = {
     "month_dock_report": month_dock_report,
     "station_dock_report": station_dock_report,
@@ -97,18 +135,21 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="freedocks", description="Run a dock-availability job by name.")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted([*JOBS, *STREAMS]))
     parser.add_argument("input")
     parser.add_argument("output")
     parser.add_argument("--on-error", choices=("fail", "drop"), default="fail")
     parser.add_argument("--master", default=None)
     parser.add_argument("--seed", default=None, help="results sheet to load as the first version (usage_sheet_upsert)")
+    parser.add_argument("--continuous", action="store_true", help="keep a streaming job running")
     args = parser.parse_args(argv)
     spark = build_session(f"freedocks-{args.job}", master=args.master)
     shared_dir(spark)
     started = time.monotonic()
     if args.job == "usage_sheet_upsert":
         usage_sheet_upsert(spark, args.input, args.output, args.on_error, seed=args.seed)
+    elif args.job in STREAMS:
+        STREAMS[args.job](spark, args.input, args.output, continuous=args.continuous)
     else:
         JOBS[args.job](spark, args.input, args.output, args.on_error)
     print(f"{args.job} finished in {time.monotonic() - started:.1f} s", file=sys.stderr)

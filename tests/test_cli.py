@@ -56,3 +56,20 @@ def test_sheet_upsert_adds_a_version_and_is_idempotent(spark, scratch):
     cli.usage_sheet_upsert(spark, lines, sheet, "fail")
     assert sorted(tuple(r) for r in read_sheet(spark, sheet).collect()) == first
     assert sorted(os.listdir(sheet)) == ["version=1", "version=2", "version=3"]
+
+
+def test_streaming_jobs_by_name(spark, scratch):
+    from freedocks.streaming.first_readings import current_monthly_pct
+    from freedocks.streaming.ingest import read_ingested
+
+    landing = os.path.join(scratch, "landing")
+    line_table(spark, {"d/2019/2019_01_STATIONS.csv": A}).write.parquet(os.path.join(landing, "one"))
+    out = os.path.join(scratch, "docks")
+    cli.first_reading_stream(spark, landing, out)
+    assert [tuple(r)[:4] for r in current_monthly_pct(spark, out).collect()] == [("2019_01", 5, 48, 37)]
+    line_table(spark, {"d/2020/2020_01_STATIONS.csv": C}).write.parquet(os.path.join(landing, "two"))
+    cli.first_reading_stream(spark, landing, out)
+    assert {r.period for r in current_monthly_pct(spark, out).collect()} == {"2019_01", "2020_01"}
+    ingest = os.path.join(scratch, "ingest")
+    cli.status_ingest(spark, landing, ingest)
+    assert read_ingested(spark, os.path.join(ingest, "table")).count() == len(A) - 1 + len(C) - 1
