@@ -119,6 +119,7 @@ def start_first_reading_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the job that keeps first readings and monthly totals current.
 
@@ -126,6 +127,9 @@ def start_first_reading_stream(
     it with ``output_root`` on storage every executor reaches. With
     ``available_now`` the query processes what has landed and stops;
     otherwise it runs with ``processing_time`` triggers until stopped.
+    ``state_partitions`` sizes the state store and the micro-batch shuffles
+    (default: the session's ``spark.sql.shuffle.partitions``); it is fixed at
+    the first start and kept in the checkpoint.
     """
     updates = first_reading_updates(read_line_stream(spark, landing, max_files_per_trigger))
     writer = (
@@ -137,4 +141,21 @@ def start_first_reading_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_with_partitions(writer, spark, state_partitions)
+
+
+def start_with_partitions(writer, spark: SparkSession, partitions: int | None) -> StreamingQuery:
+    """Start a stream with its own shuffle partition count, leaving the session's setting as it was.
+
+    A streaming query runs on a copy of the session taken when it starts, so
+    the setting applies to that query alone.
+    """
+    if not partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
