@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freedocks.functions import dock_pct, strict_int
-from freedocks.operators.cleaning import KEY_FIELDS, check_on_error, all_strict, any_missing
+from freedocks.operators.cleaning import KEY_FIELDS, all_strict, any_missing, check_on_error
 from freedocks.operators.selection import LINE_ORDER, pick_first
 
 
@@ -57,8 +57,8 @@ def typed_status(fields: DataFrame, by: Sequence[str], order_by: Sequence[str])
 
     ``_valid``: station, bikes and docks all strict integers. ``_malformed``:
     all three present but one not strict (the lines that stop the month job).
-    ``_missing``: a data line missing one of them. Each line is split once,
-    in the projection below this one.
+    ``_missing``: a data line missing one of them. The fields themselves are
+    read from the line in the projection below this one.
     """
     data = F.col("is_data") if "is_data" in fields.columns else F.lit(True)
     present = data & ~any_missing()
