@@ -1,6 +1,12 @@
 """DataFrame operators: validation, first-reading selection, aggregation, ordering, trends."""
 
-from freedocks.operators.aggregation import missing_share_by_month, month_summary, network_totals, with_pct
+from freedocks.operators.aggregation import (
+    missing_share_by_month,
+    missing_share_by_station,
+    month_summary,
+    network_totals,
+    with_pct,
+)
 from freedocks.operators.cleaning import (
     filter_min_fields,
     filter_valid,
@@ -21,6 +27,7 @@ __all__ = [
     "filter_valid",
     "first_per_station",
     "missing_share_by_month",
+    "missing_share_by_station",
     "month_summary",
     "network_totals",
     "parse_counts",

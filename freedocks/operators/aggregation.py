@@ -52,6 +52,24 @@ def missing_share_by_month(fields: DataFrame, by: Sequence[str] = ("period",)) -
     return agg.withColumn("missing_share", F.try_divide(F.col("n_missing").cast("double"), F.col("n_rows")))
 
 
+def missing_share_by_station(fields: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame:
+    """Per month and station: data lines, lines missing bikes or docks, and their share.
+
+    Tells a month where every station reports badly from one where a few
+    stations' sensors fail. The station is the id text; lines without one form
+    the row whose ``station_id`` is NULL. The aggregation is partial before
+    its shuffle, so a station with a third of all lines costs its map tasks a
+    hash update per line and ships one row per task.
+    """
+    data = F.col("is_data") if "is_data" in fields.columns else F.lit(True)
+    station = F.when(~any_missing(("station_id",)), F.col("station_id"))
+    agg = fields.where(data).groupBy(*by, station.alias("station_id")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(any_missing(("bikes", "docks"))).alias("n_missing"),
+    )
+    return agg.withColumn("missing_share", F.col("n_missing").cast("double") / F.col("n_rows"))
+
+
 def typed_status(fields: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One projection with the typed counts and the month job's line flags.
 

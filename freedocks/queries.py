@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from freedocks.functions import split_fields, year_of_file
 from freedocks.operators.aggregation import missing_share_by_month as _missing_share
+from freedocks.operators.aggregation import missing_share_by_station as _missing_by_station
 from freedocks.operators.aggregation import month_summary
 from freedocks.operators.cleaning import filter_valid, parse_errors
 from freedocks.operators.trends import usage_series
@@ -388,6 +389,22 @@ FROM quality
 """
 
 
+def station_missing_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and station, the share of its status lines missing a bikes or docks value."""
+    fields = status_fields(status_lines(spark, tables_dir))
+    return _missing_by_station(fields).select("period", "station_id", "n_rows", "n_missing", "missing_share")
+
+
+STATION_MISSING_SHARE_SQL = f"""
+WITH {_FIELDS_CTE.lstrip()}
+SELECT period, CASE WHEN NOT {_missing('station_id')} THEN station_id END AS station_id,
+       count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE {_missing('bikes')} OR {_missing('docks')})::BIGINT AS n_missing,
+       (count(*) FILTER (WHERE {_missing('bikes')} OR {_missing('docks')}))::DOUBLE / count(*)::DOUBLE AS missing_share
+FROM fields GROUP BY 1, 2
+"""
+
+
 def monthly_pct_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each month's percentage next to its missing-value share, flagging unreliable months."""
     fields = status_fields(status_lines(spark, tables_dir), keep_headers=True)

@@ -79,3 +79,11 @@ def test_scan_results_from_csv(spark, scratch):
         fh.write("Año_Mes,Porcentaje\n2023_9,55.91\n2019_13,1.0\n2020_12,\n")
     rows = [tuple(r) for r in scan_results(spark, path, format="csv").collect()]
     assert rows == [("2023_9", 55.91), ("2019_13", 1.0), ("2020_12", None)]
+
+
+def test_missing_share_by_station(spark):
+    from freedocks.operators import missing_share_by_station
+
+    fields = status_fields(line_table(spark, {"d/2019/2019_02_STATIONS.csv": B}))
+    got = {r.station_id: (r.n_rows, r.n_missing) for r in missing_share_by_station(fields).collect()}
+    assert got == {"1": (2, 1), "2": (1, 1), None: (2, 0), "3": (1, 1), "4": (1, 1), "5": (1, 1), "6": (1, 0)}
