@@ -63,10 +63,10 @@ def start_status_ingest(
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """The landed typed table, read through the sink's commit log."""
-    return spark.read.parquet(table)
+    """The landed typed table (fixed schema), read through the sink's commit log."""
+    return spark.read.schema(TYPED_SCHEMA).parquet(table)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    """The quarantined malformed lines."""
-    return spark.read.parquet(quarantine)
+    """The quarantined malformed lines (fixed schema), read through the sink's commit log."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine)
