@@ -18,8 +18,10 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroup
 
 def test_no_python_in_any_batch_query(spark, data_root):
     path = f"{data_root}/sf0.001"
-    for name in ("monthly_dock_pct", "month_dock_report", "monthly_pct_quality", "station_dock_report",
-                 "usage_series_from_status", "yearly_dock_pct", "status_ingest", "usage_sheet_upsert"):
+    # Every query with reference SQL; the two readbacks write their report when called, so they are left out.
+    names = [n for n in dir(q) if isinstance(getattr(q, f"{n.upper()}_SQL", None), str) and not n.endswith("readback")]
+    assert len(names) >= 24
+    for name in names:
         text = formatted(getattr(q, name)(spark, path))
         assert not any(node in text for node in PYTHON_NODES), name
 
