@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -160,3 +161,29 @@ def test_parse_pct(spark):
     got = [r[0] for r in df.select(parse_pct("t")).collect()]
     assert got[0] == 43.53 and got[1] is None and got[2] == 150.0
     assert not any(isinstance(x, float) and math.isnan(x) for x in got)
+
+
+field_text = st.text(alphabet=st.sampled_from(list("0123456789,+- .\"NAnaé\t")), max_size=30)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(field_text, min_size=1, max_size=12))
+def test_line_field_matches_python_split(spark, lines):
+    df = spark.createDataFrame([(ln,) for ln in lines], "v STRING")
+    got = [list(r) for r in df.select(*[line_field("v", i) for i in range(5)]).collect()]
+    want = [[(p if p != "" else None) for p in (ln.split(",") + [""] * 5)[:5]] for ln in lines]
+    assert got == want
+
+
+def python_strict(text):
+    if text is None or not re.fullmatch(r"[+-]?[0-9]+", text):
+        return None
+    value = int(text)
+    return value if -(2**31) <= value < 2**31 else None
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.one_of(field_text, st.integers(-(2**33), 2**33).map(str), st.none()), min_size=1, max_size=12))
+def test_strict_int_matches_python(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v STRING")
+    assert [r[0] for r in df.select(strict_int("v")).collect()] == [python_strict(v) for v in values]
