@@ -76,3 +76,13 @@ def test_ingest_lands_every_line_once_across_restarts(spark, scratch):
     problems = {(r.file_name, r.line_no): r.problem for r in landed.collect()}
     assert problems[("drop_000/2019/2019_02_STATIONS.csv", 2)] == "missing"
     assert problems[("drop_000/2019/2019_01_STATIONS.csv", 2)] is None
+
+
+def test_files_landing_one_by_one_in_reverse_order(spark, scratch):
+    landing, output, checkpoint = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    for i, name in enumerate(sorted(FILES, reverse=True)):
+        line_table(spark, {name: FILES[name]}).coalesce(1).write.parquet(os.path.join(landing, f"{i:02d}"))
+    run(spark, landing, output, checkpoint)
+    batch = status_fields(line_table(spark, FILES))
+    expected = availability.monthly_dock_pct(batch, on_error="drop")
+    assert rows(current_monthly_pct(spark, output).select(*expected.columns)) == rows(expected)
