@@ -18,7 +18,6 @@ from freedocks.functions import (
     EBIKE,
     MECHANICAL,
     STATION_ID,
-    base_name,
     line_field,
     period_of_file,
 )
@@ -35,8 +34,12 @@ def read_line_table(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def only_status_files(lines: DataFrame) -> DataFrame:
-    """Keep the lines of monthly status files; yearly info files are left out by name."""
-    return lines.where(base_name("file_name").endswith(STATUS_SUFFIX))
+    """Keep the lines of monthly status files; yearly info files are left out by name.
+
+    The suffix holds no ``/``, so testing the whole path is the same as testing
+    its base name, and the test reaches the Parquet scan as a pushed filter.
+    """
+    return lines.where(F.col("file_name").endswith(STATUS_SUFFIX))
 
 
 def is_data_line() -> "F.Column":

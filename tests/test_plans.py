@@ -47,3 +47,8 @@ def test_first_reading_is_reduced_before_the_shuffle(spark, data_root):
 def test_usage_sheet_scan_reads_only_its_columns(spark, data_root):
     text = formatted(q.year_comparison(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<ano_mes:string,porcentaje:double>" in text
+
+
+def test_info_files_are_left_out_at_the_scan(spark, data_root):
+    text = formatted(q.yearly_dock_pct(spark, f"{data_root}/sf0.001"))
+    assert "StringEndsWith(file_name,_STATIONS.csv)" in text
