@@ -117,3 +117,27 @@ def test_station_reports_by_month(spark, scratch):
     assert text == "STATION ID\t% Docks Available\n1\t75.00 %\n10\t100.00 %\n2\t0.00 %\n3\t3.13 %\n4\t33.33 %\n"
     _, text = read_parts(os.path.join(out, "period=2020_01"))
     assert text == "STATION ID\t% Docks Available\n1\t90.00 %\n2\t50.00 %\n"
+
+
+def test_jobs_from_csv_in_small_splits_equal_the_line_table(spark, scratch):
+    lines = [HEADER]
+    for i in range(30_000):
+        station = "112" if i % 3 == 0 else str((i * 7) % 211)
+        bikes = "NA" if i % 17 == 0 else str((i * 13) % 29)
+        lines.append(f"{station},{bikes},0,0,{(i * 11) % 31}")
+    rel = "drop_000/2019/2019_05_STATIONS.csv"
+    write_file(scratch, rel, lines)
+    table = status_fields(line_table(spark, {rel: lines}))
+    want_month = sorted(tuple(r)[1:] for r in availability.monthly_dock_pct(table, on_error="drop").collect())
+    want_station = sorted(tuple(r) for r in availability.station_dock_pct(table, on_error="drop").collect())
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        fields = scan_monthly_files(spark, scratch)
+        assert fields.rdd.getNumPartitions() > 10
+        got_month = availability.monthly_dock_pct(fields, on_error="drop", order_by=CSV_ORDER).collect()
+        got_station = availability.station_dock_pct(fields, on_error="drop", order_by=CSV_ORDER).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted(tuple(r)[1:] for r in got_month) == want_month
+    assert sorted(tuple(r) for r in got_station) == want_station
