@@ -1,6 +1,6 @@
 """Run a job by name with an input and an output path.
 
-    python -m freedocks.cli month_dock_report  <input> <output> [--on-error drop]
+    python -m freedocks.cli month_dock_report  <input> <output> [--on-error drop] [--pooled]
     python -m freedocks.cli station_dock_report <input> <output>
     python -m freedocks.cli station_dock_report_by_month <input> <output>
     python -m freedocks.cli usage_series <input> <output>
@@ -51,10 +51,18 @@ def _fields(spark: SparkSession, path: str, keep_headers: bool = False) -> tuple
     return scan_monthly_files(spark, path), CSV_ORDER
 
 
-def month_dock_report(spark: SparkSession, src: str, out: str, on_error: str) -> None:
-    """The month job: one ``mes`` report line per month, each in its ``period=`` folder."""
+def month_dock_report(spark: SparkSession, src: str, out: str, on_error: str, pooled: bool = False) -> None:
+    """The month job: one ``mes`` report line per month, each in its ``period=`` folder.
+
+    With ``pooled`` everything given is one input, as when the job is pointed
+    at a single file or folder: one station pick across it and one report line
+    written straight into ``out``.
+    """
     parquet = src.rstrip("/").endswith(".parquet")
     fields, order = _fields(spark, src, keep_headers=parquet)
+    if pooled:
+        sink_month_report(availability.network_dock_pct(fields, on_error=on_error, order_by=order), out, period_col=None)
+        return
     if parquet:
         table = availability.month_dock_table(fields, on_error=on_error, order_by=order)
     else:
@@ -142,12 +150,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None)
     parser.add_argument("--seed", default=None, help="results sheet to load as the first version (usage_sheet_upsert)")
     parser.add_argument("--continuous", action="store_true", help="keep a streaming job running")
+    parser.add_argument("--pooled", action="store_true", help="month_dock_report: one report line over all input")
     args = parser.parse_args(argv)
     spark = build_session(f"freedocks-{args.job}", master=args.master)
     shared_dir(spark)
     started = time.monotonic()
     if args.job == "usage_sheet_upsert":
         usage_sheet_upsert(spark, args.input, args.output, args.on_error, seed=args.seed)
+    elif args.job == "month_dock_report":
+        month_dock_report(spark, args.input, args.output, args.on_error, pooled=args.pooled)
     elif args.job in STREAMS:
         STREAMS[args.job](spark, args.input, args.output, continuous=args.continuous)
     else:

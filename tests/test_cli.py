@@ -73,3 +73,12 @@ def test_streaming_jobs_by_name(spark, scratch):
     ingest = os.path.join(scratch, "ingest")
     cli.status_ingest(spark, landing, ingest)
     assert read_ingested(spark, os.path.join(ingest, "table")).count() == len(A) - 1 + len(C) - 1
+
+
+def test_pooled_month_report_is_one_line(spark, scratch):
+    src = os.path.join(scratch, "in")
+    path = write_file(src, "2019/2019_01_STATIONS.csv", A)
+    out = os.path.join(scratch, "pooled")
+    cli.month_dock_report(spark, path, out, "fail", pooled=True)
+    parts = glob.glob(os.path.join(out, "part-*"))
+    assert len(parts) == 1 and open(parts[0]).read() == "mes\t43.53 %\n"
