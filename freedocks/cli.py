@@ -142,6 +142,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, start a session and run the named job."""
     parser = argparse.ArgumentParser(prog="freedocks", description="Run a dock-availability job by name.")
     parser.add_argument("job", choices=sorted([*JOBS, *STREAMS]))
     parser.add_argument("input")

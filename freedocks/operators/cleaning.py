@@ -29,6 +29,7 @@ ON_ERROR = ("fail", "drop")
 
 
 def check_on_error(on_error: str) -> None:
+    """Reject an ``on_error`` other than ``fail`` (stop the job) or ``drop`` (skip the line)."""
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, got {on_error!r}")
 

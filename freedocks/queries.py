@@ -51,10 +51,12 @@ MAX_MISSING_SHARE = 0.5
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The Parquet file or folder of table ``name`` in ``tables_dir``."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
 def status_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of the monthly status files."""
     return read_line_table(spark, table_path(tables_dir, STATUS_TABLE))
 
 
@@ -64,6 +66,7 @@ def delivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def usage_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hand-kept results sheet as ``period, pct``."""
     return scan_results(spark, table_path(tables_dir, SHEET_TABLE))
 
 

@@ -63,14 +63,17 @@ def first_reading_updates(lines: DataFrame) -> DataFrame:
 
 
 def station_files_path(output_root: str) -> str:
+    """Change log of the first line per month, station and file."""
     return os.path.join(output_root, "station_files")
 
 
 def stations_path(output_root: str) -> str:
+    """Change log of the first reading per month and station."""
     return os.path.join(output_root, "stations")
 
 
 def monthly_path(output_root: str) -> str:
+    """Change log of the monthly network totals."""
     return os.path.join(output_root, "monthly")
 
 
