@@ -5,6 +5,7 @@
     python -m freedocks.cli station_dock_report_by_month <input> <output>
     python -m freedocks.cli usage_series <input> <output>
     python -m freedocks.cli usage_sheet_upsert <input> <sheet_root> [--seed <sheet.parquet|sheet.csv>]
+    python -m freedocks.cli land_lines <csv files> <line_table.parquet>
     python -m freedocks.cli status_ingest <landing> <output_root> [--continuous]
     python -m freedocks.cli first_reading_stream <landing> <output_root> [--continuous]
 
@@ -36,7 +37,8 @@ from freedocks.session import build_session, shared_dir
 from freedocks.sinks.reports import sink_month_report, sink_station_report, sink_station_reports_by_month
 from freedocks.sinks.sheet import read_sheet, write_sheet_version
 from freedocks.sources.csv_files import CSV_ORDER, scan_monthly_files, scan_status_csv
-from freedocks.sources.lines import read_line_table, status_fields
+from freedocks.sources.landing import land_status_lines
+from freedocks.sources.lines import STATUS_SUFFIX, read_line_table, status_fields
 from freedocks.sources.results import as_sheet, scan_results
 from freedocks.streaming.first_readings import start_first_reading_stream
 from freedocks.streaming.ingest import start_status_ingest
@@ -130,6 +132,11 @@ def first_reading_stream(spark: SparkSession, landing: str, out: str, continuous
     query.awaitTermination()
 
 
+def land_lines(spark: SparkSession, src: str, out: str, on_error: str) -> None:
+    """Write the status files below ``src`` as a line table with exact line numbers."""
+    land_status_lines(spark, src, suffix=STATUS_SUFFIX).write.mode("errorifexists").parquet(out)
+
+
 STREAMS = {"status_ingest": status_ingest, "first_reading_stream": first_reading_stream}
 
 JOBS = {
@@ -138,6 +145,7 @@ JOBS = {
     "station_dock_report_by_month": station_dock_report_by_month,
     "usage_series": usage_series,
     "usage_sheet_upsert": usage_sheet_upsert,
+    "land_lines": land_lines,
 }
 
 

@@ -82,3 +82,14 @@ def test_pooled_month_report_is_one_line(spark, scratch):
     cli.month_dock_report(spark, path, out, "fail", pooled=True)
     parts = glob.glob(os.path.join(out, "part-*"))
     assert len(parts) == 1 and open(parts[0]).read() == "mes\t43.53 %\n"
+
+
+def test_land_lines_then_month_job(spark, scratch):
+    src = os.path.join(scratch, "in")
+    write_file(src, "drop_000/2019/2019_01_STATIONS.csv", A)
+    write_file(src, "drop_000/2019/2019_INFO.csv", ["station_id,name", "1,x"])
+    table = os.path.join(scratch, "lines.parquet")
+    cli.land_lines(spark, src, table, "fail")
+    out = os.path.join(scratch, "month")
+    cli.month_dock_report(spark, table, out, "fail")
+    assert open(glob.glob(os.path.join(out, "period=2019_01", "part-*"))[0]).read() == "mes\t43.53 %\n"
