@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from freedocks.operators.aggregation import network_totals, with_pct
 from freedocks.operators.cleaning import valid_counts
 from freedocks.sources.lines import LINE_SCHEMA, status_fields
-from freedocks.streaming.changelog import append_changes, read_current
+from freedocks.streaming.changelog import append_changes, compact, read_current
 
 FILE_KEYS = ("period", "station_id", "file_name")
 STATION_KEYS = ("period", "station_id")
@@ -88,6 +88,18 @@ def current_monthly_pct(spark: SparkSession, output_root: str) -> DataFrame:
     return read_current(spark, monthly_path(output_root), MONTH_KEYS, MONTH_SCHEMA)
 
 
+def compact_outputs(spark: SparkSession, output_root: str) -> dict[str, int | None]:
+    """Snapshot the current view of each output log, so reads stay short as the logs grow.
+
+    Run it from time to time, also while the stream runs; nothing is deleted.
+    """
+    return {
+        "station_files": compact(spark, station_files_path(output_root), FILE_KEYS, STATION_SCHEMA),
+        "stations": compact(spark, stations_path(output_root), STATION_KEYS, STATION_SCHEMA),
+        "monthly": compact(spark, monthly_path(output_root), MONTH_KEYS, MONTH_SCHEMA),
+    }
+
+
 def _upsert(output_root: str):
     def apply(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession

@@ -86,3 +86,31 @@ def test_files_landing_one_by_one_in_reverse_order(spark, scratch):
     batch = status_fields(line_table(spark, FILES))
     expected = availability.monthly_dock_pct(batch, on_error="drop")
     assert rows(current_monthly_pct(spark, output).select(*expected.columns)) == rows(expected)
+
+
+def test_compacted_outputs_read_the_same(spark, scratch):
+    from freedocks.streaming.first_readings import compact_outputs, current_first_readings
+
+    landing, output, checkpoint = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    names = sorted(FILES)
+    for i, name in enumerate(names[:3]):
+        line_table(spark, {name: FILES[name]}).coalesce(1).write.parquet(os.path.join(landing, f"a{i}"))
+    run(spark, landing, output, checkpoint)
+    before = rows(current_first_readings(spark, output))
+    covered = compact_outputs(spark, output)
+    assert covered["stations"] is not None and covered["stations"] >= 1
+    assert rows(current_first_readings(spark, output)) == before
+    for i, name in enumerate(names[3:]):
+        line_table(spark, {name: FILES[name]}).coalesce(1).write.parquet(os.path.join(landing, f"b{i}"))
+    run(spark, landing, output, checkpoint)
+    compact_outputs(spark, output)
+    line_table(spark, {names[0]: FILES[names[0]]}).coalesce(1).write.parquet(os.path.join(landing, "again"))
+    run(spark, landing, output, checkpoint)
+    batch = status_fields(line_table(spark, FILES))
+    expected_first = availability.first_valid_readings(batch, on_error="drop").select(
+        "period", "station_id", "file_name", "line_no", "bikes", "docks"
+    )
+    assert rows(current_first_readings(spark, output)) == rows(expected_first)
+    expected_monthly = availability.monthly_dock_pct(batch, on_error="drop")
+    assert rows(current_monthly_pct(spark, output).select(*expected_monthly.columns)) == rows(expected_monthly)
+    assert os.path.isdir(os.path.join(output, "stations", "_snapshot"))
