@@ -140,3 +140,13 @@ def test_months_are_kept_apart_and_files_ordered(spark):
     df = availability.monthly_dock_pct(status_fields(line_table(spark, files)))
     got = {r["period"]: round(r["pct"], 2) for r in df.collect()}
     assert got == {"2019_01": 90.0, "2019_02": 40.0, "2020_01": 70.0}
+
+
+@pytest.mark.parametrize("job", ["month", "station"])
+def test_default_mode_stops_on_the_tables(spark, data_root, job):
+    from freedocks import queries as q
+
+    fields = status_fields(q.status_lines(spark, f"{data_root}/sf0.001"))
+    plan = availability.monthly_dock_pct(fields) if job == "month" else availability.station_dock_pct(fields)
+    with pytest.raises(Exception, match="not a strict integer"):
+        plan.collect()
