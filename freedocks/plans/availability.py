@@ -1,9 +1,10 @@
 """The dock-availability jobs as DataFrame plans.
 
-Each function takes the positional fields of status lines (from
-:func:`~freedocks.sources.lines.status_fields` or
-:func:`~freedocks.sources.csv_files.scan_status_csv`) and returns a lazy
-DataFrame; nothing is collected.
+Each function takes the positional fields of status lines and returns a lazy
+DataFrame; nothing is collected. Fields come from a line table
+(:func:`~freedocks.sources.lines.status_fields`, ordered by ``file_name,
+line_no``) or from CSV files (:func:`~freedocks.sources.csv_files.scan_monthly_files`,
+which adds the month, ordered by ``CSV_ORDER``).
 
 * The **month job**: over one valid reading per station, the share of docks
   that are free in the whole network, ``sum(docks) / (sum(bikes) +
