@@ -16,7 +16,7 @@ from freedocks.operators.cleaning import (
     project_status,
     valid_counts,
 )
-from freedocks.operators.ordering import sort_by_month, sort_by_station
+from freedocks.operators.ordering import sort_by_month, sort_by_station, with_position
 from freedocks.operators.selection import first_per_station, pick_first
 from freedocks.operators.trends import compare_years, fill_bad_months, split_period, usage_series
 
@@ -40,5 +40,6 @@ __all__ = [
     "split_period",
     "usage_series",
     "valid_counts",
+    "with_position",
     "with_pct",
 ]

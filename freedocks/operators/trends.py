@@ -1,8 +1,9 @@
 """Monthly series: filling unreliable months, chart labels, year-over-year comparison.
 
 These steps run on per-month tables (one row per month, or one per row of the
-hand-kept results sheet), so their windows hold at most a few dozen rows per
-partition; the heavy lifting happened in the aggregations that built them.
+hand-kept results sheet): the fill window holds one year's months per
+partition, and positions are computed over ranges of months in parallel. The
+heavy lifting happened in the aggregations that built these tables.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freedocks.functions import month_name, period_month, period_year
-from freedocks.operators.ordering import sort_by_month
+from freedocks.operators.ordering import sort_by_month, with_position
 
 DEFAULT_YEARS = (2019, 2020, 2023)
 
-__all__ = ["compare_years", "fill_bad_months", "month_position", "sort_by_month", "split_period", "usage_series"]
+__all__ = ["compare_years", "fill_bad_months", "sort_by_month", "split_period", "usage_series"]
 
 
 def split_period(df: DataFrame, period_col: str = "period", strict: bool = True) -> DataFrame:
@@ -31,15 +32,6 @@ def split_period(df: DataFrame, period_col: str = "period", strict: bool = True)
     )
 
 
-def month_position(order: Sequence[str] = ("month", "year")) -> "F.Column":
-    """``pos``: 1 plus the number of rows sorting strictly before this one; ties share it.
-
-    A window with no partition runs in one task, so use it only on per-month
-    tables, whose size does not grow with the data.
-    """
-    return F.rank().over(Window.orderBy(*order))
-
-
 def usage_series(df: DataFrame, period_col: str = "period", pct_col: str = "pct") -> DataFrame:
     """The chart's data: one point per row, labelled with year, month and Spanish month name.
 
@@ -47,7 +39,7 @@ def usage_series(df: DataFrame, period_col: str = "period", pct_col: str = "pct"
     month, then year.
     """
     out = split_period(df, period_col).withColumn("month_name", month_name("month"))
-    return out.withColumn("pos", month_position().cast("int"))
+    return with_position(out, ["month", "year"], name="pos", ties="shared")
 
 
 def fill_bad_months(

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freedocks.functions import split_fields, year_of_file
@@ -27,6 +27,7 @@ from freedocks.operators.aggregation import missing_share_by_month as _missing_s
 from freedocks.operators.aggregation import missing_share_by_station as _missing_by_station
 from freedocks.operators.aggregation import month_summary
 from freedocks.operators.cleaning import filter_valid, parse_errors
+from freedocks.operators.ordering import with_position
 from freedocks.operators.trends import usage_series
 from freedocks.plans import availability, usage
 from freedocks.plans.ingest import typed_readings
@@ -445,19 +446,12 @@ def station_dock_rows(spark: SparkSession, tables_dir: str, on_error: str = "dro
 def station_dock_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The station job's report rows: each station's first-reading percentage, ranked by id bytes.
 
-    ``pos`` numbers the stations in report order. The report has one line per
-    station, a size set by the network, so the ranking window runs over that
-    small result, after the aggregation.
+    ``pos`` numbers the stations in report order (UTF-8 bytes of the id), computed
+    in parallel over ranges of ids.
     """
     rows = station_dock_rows(spark, tables_dir)
-    return rows.select(
-        F.row_number().over(Window.orderBy("station_id")).cast("int").alias("pos"),
-        "station_id",
-        "bikes",
-        "docks",
-        "pct",
-        "pct_text",
-    )
+    ranked = with_position(rows, ["station_id"], name="pos")
+    return ranked.select("pos", "station_id", "bikes", "docks", "pct", "pct_text")
 
 
 _STATION_PICK_SQL = f"""

@@ -87,3 +87,25 @@ def test_missing_share_by_station(spark):
     fields = status_fields(line_table(spark, {"d/2019/2019_02_STATIONS.csv": B}))
     got = {r.station_id: (r.n_rows, r.n_missing) for r in missing_share_by_station(fields).collect()}
     assert got == {"1": (2, 1), "2": (1, 1), None: (2, 0), "3": (1, 1), "4": (1, 1), "5": (1, 1), "6": (1, 0)}
+
+
+def test_with_position_matches_a_global_window(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from freedocks.operators import with_position
+
+    rng = random.Random(7)
+    ids = sorted({str(rng.randint(0, 5000)) for _ in range(2000)} | {"", "07", "7", "NA", "ñ"})
+    df = spark.createDataFrame([(i,) for i in ids], "station_id STRING")
+    got = sorted(tuple(r) for r in with_position(df, ["station_id"], partitions=6).collect())
+    want = sorted(tuple(r) for r in df.select("station_id", F.row_number().over(Window.orderBy("station_id"))).collect())
+    assert got == want
+    months = spark.createDataFrame(
+        [(rng.randint(1, 13), rng.choice([2019, 2020, 2023])) for _ in range(400)], "month INT, year INT"
+    )
+    got = sorted(tuple(r) for r in with_position(months, ["month", "year"], ties="shared", partitions=5).collect())
+    want = sorted(tuple(r) for r in months.select("month", "year", F.rank().over(Window.orderBy("month", "year"))).collect())
+    assert got == want
