@@ -93,3 +93,16 @@ def test_land_lines_then_month_job(spark, scratch):
     out = os.path.join(scratch, "month")
     cli.month_dock_report(spark, table, out, "fail")
     assert open(glob.glob(os.path.join(out, "period=2019_01", "part-*"))[0]).read() == "mes\t43.53 %\n"
+
+
+def test_usage_series_writes_the_filled_results_table(spark, scratch):
+    lines = os.path.join(scratch, "lines.parquet")
+    nearly_all_missing = ["station_id,bikes,c2,c3,docks", "1,1,0,0,1"] + ["1,NA,0,0,1"] * 5
+    line_table(
+        spark,
+        {"d/2023/2023_08_STATIONS.csv": A, "d/2023/2023_09_STATIONS.csv": nearly_all_missing, "d/2023/2023_10_STATIONS.csv": C},
+    ).write.parquet(lines)
+    out = os.path.join(scratch, "results")
+    cli.usage_series(spark, lines, out, "drop")
+    got = {r.ano_mes: r.porcentaje for r in spark.read.parquet(out).collect()}
+    assert round(got["2023_08"], 2) == 43.53 and got["2023_09"] == got["2023_08"] and got["2023_10"] == 70.0
