@@ -141,3 +141,15 @@ def test_jobs_from_csv_in_small_splits_equal_the_line_table(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert sorted(tuple(r)[1:] for r in got_month) == want_month
     assert sorted(tuple(r) for r in got_station) == want_station
+
+
+def test_scan_reports_keeps_the_key_and_the_month(spark, scratch):
+    from freedocks.sources.reports import scan_reports
+
+    for period, text in (("2019_01", "mes\t43.53 %\n"), ("2019_02", "mes\tNaN %\n")):
+        path = os.path.join(scratch, "reports", f"period={period}")
+        os.makedirs(path)
+        with open(os.path.join(path, "part-00000.txt"), "w") as fh:
+            fh.write(text)
+    rows = sorted(tuple(r) for r in scan_reports(spark, os.path.join(scratch, "reports")).collect())
+    assert rows == [("2019_01", "mes", 43.53), ("2019_02", "mes", None)]
