@@ -51,7 +51,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="freedocks-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set(CHECKPOINT_DIR_KEY, local)
     return local
 
 
