@@ -12,6 +12,7 @@ blocks that exchange packed arrays, not a row for every anchor.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from freedocks.llm.suffix_order import suffix_order
 WINDOW, GRAM = 50, 20
 #: Text bytes in a block of documents, and blocks that share an anchor before its windows are spread over all buckets.
 BLOCK_BYTES, CROWDED = 12_000_000, 1_000
-#: Bytes of text whose anchors are found at once, and bytes of readings in one suffix array.
-PART_BYTES, ARRAY_BYTES = 2_000_000, 1_000_000
+#: Bytes of text whose anchors are found at once, and bytes of readings in one suffix array (those of an anchor stay together); short ones fit the processor's caches.
+PART_BYTES, ARRAY_BYTES = 2_000_000, 4_000
 
 _BYTES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
 _FACTOR = 0x9E3779B97F4A7C15
@@ -61,10 +62,11 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:count], values[width - reach : width - reach + count])
 
 
-def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, first and last window of each anchor in texts laid end to end; windows are named by their start."""
+def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Key, first and last window, and place of each anchor in texts laid end to end; windows are named by their start."""
+    none = (np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3)
     if len(data) < WINDOW:
-        return (np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 2)
+        return none
     hashes = gram_hashes(data, GRAM)
     packed = hashes & ~np.uint64(2**28 - 1) | np.arange(len(hashes), dtype=np.uint64)
     owner = (sliding_least(packed, WINDOW - GRAM + 1) & np.uint64(2**28 - 1)).astype(np.int64)
@@ -73,10 +75,10 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         whole[max(0, end - WINDOW + 1) : end] = False
     windows = np.flatnonzero(whole)
     if not len(windows):
-        return (np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 2)
+        return none
     owner = owner[windows]
     new = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (windows[1:] != windows[:-1] + 1)]))
-    return hashes[owner[new]], windows[new], windows[np.append(new[1:], len(windows)) - 1]
+    return hashes[owner[new]], windows[new], windows[np.append(new[1:], len(windows)) - 1], owner[new]
 
 
 class Block:
@@ -90,14 +92,14 @@ class Block:
         self.ends = np.cumsum([len(text) for text in texts])
         self.data = b"".join(texts)
         self.bytes = np.frombuffer(self.data, np.uint8)
-        found, start, held = [], 0, 0
+        found, start = [], 0
         for i, end in enumerate(self.ends.tolist()):
             begin = int(self.ends[start - 1]) if start else 0
             if i + 1 == len(texts) or end - begin + len(texts[i + 1]) > PART_BYTES:
-                keys, first, last = anchors(self.bytes[begin:end], self.ends[start : i + 1] - begin)
-                found.append((keys, first + begin, last + begin))
+                keys, *places = anchors(self.bytes[begin:end], self.ends[start : i + 1] - begin)
+                found.append((keys, *(place + begin for place in places)))
                 start = i + 1
-        self.keys, self.first, self.last = map(np.concatenate, zip(*found, strict=True))
+        self.keys, self.first, self.last, self.at = map(np.concatenate, zip(*found, strict=True))
         self.of = np.searchsorted(self.ends, self.first, "right")
 
     def restricted(self, shared: np.ndarray, crowded: np.ndarray) -> None:
@@ -109,7 +111,7 @@ class Block:
         starts = np.repeat(self.first[split], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         own = np.fromiter((int.from_bytes(hashlib.blake2b(self.data[a : a + WINDOW], digest_size=8).digest()) for a in starts.tolist()), np.uint64, len(starts))
         self.keys = np.concatenate([self.keys[keep], own])
-        self.first, self.last = np.concatenate([self.first[keep], starts]), np.concatenate([self.last[keep], starts])
+        self.first, self.last, self.at = (np.concatenate([places[keep], starts]) for places in (self.first, self.last, self.at))
         self.of = np.searchsorted(self.ends, self.first, "right")
 
     def readings(self, buckets: int) -> tuple[np.ndarray, dict[int, list[int]]]:
@@ -130,7 +132,7 @@ def _table(schema: pa.Schema, rows: list[tuple]) -> pa.Table:
 
 KEYS = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("keys", pa.binary())])
 SHARED = pa.schema([("block", pa.int32()), ("keys", pa.binary()), ("crowded", pa.binary())])
-READINGS = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("ids", pa.binary()), ("lengths", pa.binary()), ("bytes", pa.binary())])
+READINGS = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("ids", pa.binary()), ("lengths", pa.binary()), ("grams", pa.binary()), ("bytes", pa.binary())])
 MASKS = pa.schema([("block", pa.int32()), ("bucket", pa.int32()), ("masks", pa.binary()), ("shared", pa.binary()), ("crowded", pa.binary())])
 KEPT = pa.schema([("row", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
@@ -179,7 +181,7 @@ def own_readings(documents: pa.Table, shared: pa.Table, buckets: int) -> pa.Tabl
         at = np.array(chosen)
         spans = zip(block.first[at].tolist(), (block.last[at] + WINDOW).tolist(), strict=True)
         lengths = (block.last[at] - block.first[at] + WINDOW).astype(np.uint8)
-        rows.append((bucket, number, block.keys[at].tobytes(), block.ids[block.of[at]].tobytes(), lengths.tobytes(), b"".join(block.data[a:b] for a, b in spans)))
+        rows.append((bucket, number, block.keys[at].tobytes(), block.ids[block.of[at]].tobytes(), lengths.tobytes(), (block.at[at] - block.first[at]).astype(np.uint8).tobytes(), b"".join(block.data[a:b] for a, b in spans)))
     return _table(READINGS, rows)
 
 
@@ -209,27 +211,40 @@ def agreeing_windows(readings: list[bytes], ids: list[int]) -> list[int]:
     return masks
 
 
+def comparable(readings: dict[bytes, int]) -> list[bytes]:
+    """The readings (with the gram's place in each) that may share a window with another.
+
+    A shared window reaches half of its other bytes beyond the gram on one side at least.
+    """
+    reach = (WINDOW - GRAM) // 2
+    sides = [(reading[max(0, at - reach) : at], reading[at + GRAM : at + GRAM + reach]) for reading, at in readings.items()]
+    before, after = Counter(a for a, _ in sides), Counter(b for _, b in sides)
+    return [r for r, (a, b) in zip(readings, sides, strict=True) if len(a) == reach and before[a] > 1 or len(b) == reach and after[b] > 1]
+
+
 def settled(table: pa.Table) -> pa.Table:
     """For each block of a bucket and each of its readings, a mask of the windows that smaller documents also have."""
     of_key: dict[int, dict[bytes, int]] = {}
+    grams: dict[bytes, int] = {}
     entries = []
-    for keys, ids, lengths, data in zip(*(table.column(c).to_pylist() for c in ("keys", "ids", "lengths", "bytes")), strict=True):
+    for keys, ids, lengths, places, data in zip(*(table.column(c).to_pylist() for c in ("keys", "ids", "lengths", "grams", "bytes")), strict=True):
         own, at = [], 0
-        for key, holder, length in zip(np.frombuffer(keys, np.uint64).tolist(), np.frombuffer(ids, np.int64).tolist(), lengths, strict=True):
+        for key, holder, length, gram in zip(np.frombuffer(keys, np.uint64).tolist(), np.frombuffer(ids, np.int64).tolist(), lengths, places, strict=True):
             reading = data[at : at + length]
             at += length
             holders = of_key.setdefault(key, {})
             holders[reading] = min(holder, holders.get(reading, holder))
+            grams[reading] = gram
             own.append((key, reading, holder))
         entries.append(own)
     partly: dict[tuple[int, bytes], int] = {}
     batch: list[tuple[int, bytes, int]] = []
     size = 0
-    contested = [(key, holders) for key, holders in of_key.items() if len(holders) > 1]
-    for at, (key, holders) in enumerate(contested, 1):
-        batch += [(key, reading, holder) for reading, holder in holders.items()]
-        size += sum(map(len, holders))
-        if size > ARRAY_BYTES or at == len(contested):
+    contested = [(key, comparable({reading: grams[reading] for reading in holders})) for key, holders in of_key.items() if len(holders) > 1]
+    for at, (key, readings) in enumerate(contested, 1):
+        batch += [(key, reading, of_key[key][reading]) for reading in readings]
+        size += sum(map(len, readings))
+        if batch and (size > ARRAY_BYTES or at == len(contested)):
             masks = agreeing_windows([r for _, r, _ in batch], [h for _, _, h in batch])
             partly.update({(k, r): mask for (k, r, _), mask in zip(batch, masks, strict=True)})
             batch, size = [], 0

@@ -10,7 +10,6 @@ recurs on a shorter text, so the work is linear in the text.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 
 
@@ -18,49 +17,52 @@ def _grouped(text: Sequence[int]) -> tuple[list[int], list[int]]:
     """For each suffix, the start of its final group in the suffix array, and the nearest earlier suffix of a lower group."""
     n = len(text)
     order = sorted(range(n), key=text.__getitem__)
-    place, group, size = [0] * n, [0] * n, [0] * n
+    place, size, earlier = [0] * n, [0] * n, [-1] * n
+    group = [0] * n + [-1]  # the last stands for "no earlier suffix", which is number -1
     start = 0
     for at, i in enumerate(order):
         if text[i] != text[order[start]]:
             start = at
         place[i], group[i] = at, start
         size[start] += 1
-    earlier = [-1] * n
     end = n
     while end:
-        start = group[order[end - 1]]
-        members = order[start:end]
-        end = start
-        if len(members) > 1:
-            members.sort()
-        extended = []
-        for i in members:
+        i = order[end - 1]
+        start = group[i]
+        if end - start == 1:
             j = i - 1
-            while j >= 0 and group[j] >= start:
+            while group[j] >= start:
                 j = earlier[j]
             earlier[i] = j
-            if j >= 0:
-                extended.append(j)
-        if len(extended) == 1:
-            moves = [extended]
+            moves = [[j]] if j >= 0 and size[group[j]] > 1 else ()
         else:
+            times: dict[int, int] = {}
+            for i in sorted(order[start:end]):
+                j = i - 1
+                while group[j] >= start:
+                    j = earlier[j]
+                earlier[i] = j
+                times[j] = times.get(j, 0) + 1
+            times.pop(-1, None)
             by_times: dict[tuple[int, int], list[int]] = {}
-            for j, times in Counter(extended).items():
-                by_times.setdefault((-times, group[j]), []).append(j)
-            moves = [by_times[key] for key in sorted(by_times)]
+            for j, count in times.items():
+                by_times.setdefault((-count, group[j]), []).append(j)
+            moves = [by_times[key] for key in sorted(by_times)] if len(by_times) > 1 else by_times.values()
+        end = start
         for moved in moves:
             old = group[moved[0]]
             top = old + size[old]
+            if top - old == len(moved):
+                continue
             for j in moved:
                 top -= 1
                 other, at = order[top], place[j]
                 order[at], order[top] = other, j
                 place[other], place[j] = at, top
-            if top != old:
-                size[old] -= len(moved)
-                size[top] = len(moved)
-                for j in moved:
-                    group[j] = top
+            size[old] -= len(moved)
+            size[top] = len(moved)
+            for j in moved:
+                group[j] = top
     return group, earlier
 
 
