@@ -2,8 +2,9 @@
 
 Every document follows a few random paths: at each node of a tree, the node
 itself chooses which of the document's minwise hashes decide the branch, so
-similar documents keep meeting. Nodes with few documents are compared pair by
-pair; larger ones are compared with their smallest document and branch again.
+similar documents keep meeting. Documents are first compared with one other of
+each node. Nodes that then still hold different components are compared
+exhaustively where few documents stand apart, and branch again where many do.
 Independent trees bring the chance of missing a pair at the threshold below one
 in a million. What the hashes suggest is confirmed on the full shingle sets.
 """
@@ -23,11 +24,12 @@ from freedocks.llm.text_map import map_texts
 
 #: Words in a shingle, and the percentage of shingles that linked documents share at least.
 SHINGLE, PERCENT = 5, 75
-#: Minwise hashes of a document, independent trees, and documents that a node compares pair by pair.
+#: Minwise hashes of a document, independent trees, and documents of a node that are compared with all its others.
 HASHES, TREES, LEAF = 128, 12, 64
-#: Shares of equal hashes from which a pair is confirmed on its sets, and from which it stands for pairs around it:
-#: 4.5 standard deviations below the threshold, and 3.4 above.
-LIKELY, SURE = 0.58, 0.88
+#: Rounds in which every document is compared with one other of each of its nodes.
+STARS = 3
+#: Share of equal hashes from which a pair is confirmed on its sets, 3.4 standard deviations below the threshold.
+LIKELY = 0.62
 
 _random = np.random.default_rng(11)
 _BYTES = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -108,72 +110,95 @@ def _longs(*columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["a", "b", "agree"])
 
 
-def compare_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs within each node, from rows sorted by node and id; pairs that share a sure partner are left to it."""
+def _likely(signatures: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and equal minwise hashes of the likely pairs among rows laid side by side."""
+    agree = (signatures == others).sum(1)
+    likely = np.flatnonzero(agree >= LIKELY * HASHES)
+    return likely, agree[likely]
+
+
+def compare_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The likely ones of given pairs (a, b and their signatures)."""
+    for batch in batches:
+        rows, agree = _likely(_signatures(batch.column("signature_a")), _signatures(batch.column("signature_b")))
+        yield _longs(batch.column("a").to_numpy()[rows], batch.column("b").to_numpy()[rows], agree)
+
+
+def compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Likely pairs within each node whose rows have different roots.
+
+    Rows come sorted by node, the at most LEAF rows marked ``asked`` first; those
+    are compared with all rows of the node.
+    """
     held = None
     for batch in batches:
-        columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("node", "id", "root")] + [_signatures(batch.column("signature"))]
-        nodes, ids, roots, signatures = [np.concatenate(c) for c in zip(held, columns, strict=True)] if held else columns
+        columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("node", "id", "root", "asked")] + [_signatures(batch.column("signature"))]
         new = 0 if held is None else len(held[0])
-        roots, pairs = roots.copy(), []
-        for lag in range(1, LEAF):
-            first = np.flatnonzero(nodes[lag:] == nodes[:-lag])
-            if not len(first):
-                break
-            first = first[first + lag >= new]
-            agree = (signatures[first] == signatures[first + lag]).sum(1)
-            likely = agree >= LIKELY * HASHES
-            pairs.append((first[likely], first[likely] + lag, agree[likely]))
-        if pairs:
-            low, high, agree = map(np.concatenate, zip(*pairs, strict=True))
-            sure = agree >= SURE * HASHES
-            partner = np.arange(len(nodes))
-            np.minimum.at(partner, high[sure], low[sure])
-            direct = partner[high] == low
-            needed = direct | (partner[low] != partner[high]) & (roots[low] != roots[high])
-            yield _longs(ids[low[needed]], ids[high[needed]], agree[needed])
-        tail = max(len(nodes) - LEAF, 0)
-        held = [c[tail:][nodes[tail:] == nodes[-1]] for c in (nodes, ids, roots, signatures)]
-
-
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """``a`` < ``b`` and ``agree`` (equal minwise hashes) for the pairs of ``sets`` (id, signature, nodes) that may be similar."""
-    signatures = sets.select("id", "signature")
-    members = sets.select("id", F.col("id").alias("root"), F.explode("nodes").alias("node"))
-    pairs = None
-    while True:
-        sizes = members.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("pivot"), (F.min("root") != F.max("root")).alias("mixed")).where("n > 1 and mixed")
-        met = stored(members.join(sizes, "node"), "nodes")
-        small = met.where(F.col("n") <= LEAF).join(signatures, "id").select("node", "id", "root", "signature")
-        found = small.repartition("node").sortWithinPartitions("node", "id").mapInArrow(compare_leaves, "a long, b long, agree long")
-        large = met.where(F.col("n") > LEAF)
-        more = not large.isEmpty()
-        if more:
-            pivots = signatures.select(F.col("id").alias("pivot"), F.col("signature").alias("pivot_signature"))
-            rows = stored(large.join(signatures, "id").join(pivots, "pivot").mapInArrow(_branch, "a long, b long, agree long, nodes array<long>"), "branches")
-            found = found.unionAll(rows.where((F.col("a") < F.col("b")) & (F.col("agree") >= LIKELY * HASHES)).select("a", "b", "agree"))
-            sure = F.when(F.col("agree") >= SURE * HASHES, F.col("a")).otherwise(F.col("b"))
-            members = rows.select(F.col("b").alias("id"), sure.alias("root"), F.explode("nodes").alias("node"))
-        found = stored(found.distinct(), "candidate-pairs")
-        pairs = found if pairs is None else pairs.unionAll(found)
-        if not more:
-            return pairs.distinct()
-
-
-def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row's agreement with its node's smallest document, and the nodes that it goes on to."""
+        nodes, ids, roots, asked, signatures = [np.concatenate(c) for c in zip(held, columns, strict=True)] if held else columns
+        starts = np.searchsorted(nodes, nodes)
+        rows = np.arange(len(nodes))
+        for rank in range(LEAF):
+            other = starts + rank
+            met = np.flatnonzero((other < rows) & (rows >= new))
+            met = met[asked[other[met]] & (roots[other[met]] != roots[met])]
+            if len(met):
+                likely, agree = _likely(signatures[met], signatures[other[met]])
+                a, b = ids[other[met[likely]]], ids[met[likely]]
+                yield _longs(np.minimum(a, b), np.maximum(a, b), agree)
+        last = int(starts[-1]) if len(nodes) else 0
+        held = [c[last:][asked[last:]] for c in (nodes, ids, roots, asked, signatures)]
+
+
+def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes that each row of a large node branches to."""
     for batch in batches:
-        signatures = _signatures(batch.column("signature"))
-        agree = (signatures == _signatures(batch.column("pivot_signature"))).sum(1)
-        rows, nodes = branches(batch.column("node").to_numpy().view(np.uint64), signatures)
-        order = np.argsort(rows, kind="stable")
-        starts = np.searchsorted(rows[order], np.arange(len(agree) + 1))
-        lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(nodes[order].view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column("pivot"), batch.column("id"), pa.array(agree.astype(np.int64)), lists], names=["a", "b", "agree", "nodes"])
+        rows, nodes = branches(batch.column("node").to_numpy().view(np.uint64), _signatures(batch.column("signature")))
+        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)), batch.column("root").take(pa.array(rows)), pa.array(nodes.view(np.int64))], names=["id", "root", "node"])
+
+
+PAIRS = "a long, b long, agree long"
+
+
+def star_pairs(members: DataFrame, signatures: DataFrame, turn: int) -> DataFrame:
+    """The likely pairs of each document and one of another root in each of its nodes, which differs by ``turn``."""
+    centre = F.min_by(F.struct("id", "root"), F.xxhash64("id", F.lit(turn)) if turn else F.col("id"))
+    centres = members.groupBy("node").agg(centre.alias("centre"), (F.min("root") != F.max("root")).alias("mixed")).where("mixed")
+    pairs = members.join(centres, "node").where("root != centre.root")
+    pairs = pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
+    left, right = (signatures.select(F.col("id").alias(c), F.col("signature").alias(f"signature_{c}")) for c in "ab")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "signature_a", "signature_b").mapInArrow(compare_stars, PAIRS)
+
+
+def crossing_pairs(members: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The likely pairs of different roots that meet in a node of ``members`` (id, root, node).
+
+    Where all but LEAF documents of a node have one root, or it has no more than
+    that, the others are compared with everyone, in parts if it is large. Any
+    other node branches, until no such node is left.
+    """
+    found = None
+    while True:
+        counts = members.groupBy("node", "root").agg(F.count("*").alias("n"))
+        sizes = counts.groupBy("node").agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.max_by("root", "n").alias("main"), F.count("*").alias("roots"))
+        met = stored(members.join(sizes.where("roots > 1"), "node").join(signatures, "id"), "nodes")
+        asked = F.col("root") != F.col("main")
+        ready = met.where(F.col("all") - F.col("most") <= LEAF).withColumn("asked", asked)
+        pieces = F.ceil(F.col("all") / 4096).cast("int")
+        piece = F.when(F.col("asked"), F.sequence(F.lit(1), pieces)).otherwise(F.array((F.pmod("id", pieces) + 1).cast("int")))
+        ready = ready.withColumn("piece", F.explode(piece)).select(F.xxhash64("node", "piece").alias("node"), "id", "root", "asked", "signature")
+        pairs = ready.repartition("node").sortWithinPartitions("node", F.desc("asked"), "id").mapInArrow(compare_nodes, PAIRS).distinct()
+        pairs = stored(pairs, "candidate-pairs")
+        found = pairs if found is None else found.unionAll(pairs)
+        large = met.where(F.col("all") - F.col("most") > LEAF)
+        if large.isEmpty():
+            return found.distinct()
+        members = stored(large.select("id", "root", "node", "signature").mapInArrow(go_on, "id long, root long, node long").distinct(), "branches")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are as similar as PERCENT asks."""
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = stored(texts.join(involved, "id").dropDuplicates(["id"]), "candidate-texts")
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,19 +229,20 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     same = described.where("n_shingles > 0 and id is not null").groupBy("key").agg(F.min("id").alias("same_id"))
     same = stored(same, "equal-sets")
     sets = described.join(same, (described["key"] == same["key"]) & (described["id"] == same["same_id"]), "left_semi").dropDuplicates(["id"])
-    pairs = stored(candidate_pairs(sets.select("id", "signature", "nodes")), "candidate-pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(docs.join(involved, "id").dropDuplicates(["id"]), "candidate-texts")
-
-    # Most pairs are settled by each document's smallest likely partner; the others are confirmed only where they would join components.
-    first = pairs.groupBy("b").agg(F.min(F.when(F.col("agree") >= SURE * HASHES, F.col("a"))).alias("sure"), F.max_by("a", "agree").alias("best"))
-    first = first.select(F.coalesce("sure", "best").alias("a"), "b")
-    links = stored(confirmed(first, texts), "links")
-    roots = components(links)
-    rest = pairs.select("a", "b").join(first, ["a", "b"], "left_anti")
-    rest = rest.join(roots.select("a", F.col("b").alias("root_a")), "a", "left").join(roots.select(F.col("a").alias("b"), F.col("b").alias("root_b")), "b", "left")
-    rest = stored(confirmed(rest.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"), texts), "links")
-    roots = components(links.unionAll(rest)) if not rest.isEmpty() else roots
+    signatures = sets.select("id", "signature")
+    members = stored(sets.select("id", F.explode("nodes").alias("node")), "nodes")
+
+    # Most links are found with one document of each node; after that only pairs that would join components matter.
+    links = roots = None
+    rooted = members.withColumn("root", F.col("id"))
+    for turn in range(STARS):
+        new = confirmed(stored(star_pairs(rooted, signatures, turn).select("a", "b"), "candidate-pairs"), docs)
+        links = stored(new if links is None else links.unionAll(new), "links")
+        roots = components(links)
+        rooted = members.join(roots.select(F.col("a").alias("id"), F.col("b").alias("root")), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    rest = stored(crossing_pairs(rooted, signatures).select("a", "b"), "candidate-pairs")
+    if not rest.isEmpty():
+        roots = components(links.unionAll(confirmed(rest, docs)))
 
     found = described.join(same, "key", "left").join(roots.select(F.col("a").alias("same_id"), F.col("b").alias("root")), "same_id", "left")
     return found.select(F.col("id").alias(id_column), "n_shingles", F.coalesce("root", "same_id", "id").alias("component_id"))
