@@ -25,7 +25,7 @@ from freedocks.llm.text_map import map_texts
 #: Words in a shingle, and the percentage of shingles that linked documents share at least.
 SHINGLE, PERCENT = 5, 75
 #: Minwise hashes of a document, independent trees, and documents of a node that are compared with all its others.
-HASHES, TREES, LEAF = 128, 12, 64
+HASHES, TREES, LEAF = 128, 12, 256
 #: Rounds in which every document is compared with one other of each of its nodes.
 STARS = 3
 #: Share of equal hashes from which a pair is confirmed on its sets, 3.4 standard deviations below the threshold.
@@ -140,6 +140,8 @@ def compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for rank in range(LEAF):
             other = starts + rank
             met = np.flatnonzero((other < rows) & (rows >= new))
+            if not len(met):
+                break
             met = met[asked[other[met]] & (roots[other[met]] != roots[met])]
             if len(met):
                 likely, agree = _likely(signatures[met], signatures[other[met]])

@@ -51,8 +51,9 @@ def balanced_shards(docs: DataFrame, link: str, shards: int, rounds: int = 5) ->
     A link too large for one shard spreads over as few as it fits in. An
     existing column ``shard`` or ``slot`` is replaced.
     """
+    docs = docs.drop(*{"shard", "slot"} - {link})
     sizes = docs.groupBy(F.col(link).alias("_link")).agg(F.count("*").alias("_n")).where("_link is not null and _n > 1").select("_link")
-    rows = docs.drop("shard", "slot").withColumn("_hash", F.xxhash64(*docs.columns))
+    rows = docs.withColumn("_hash", F.xxhash64(*docs.columns))
     rows = stored(numbered(rows, "_row", "_hash").drop("_hash"), "numbered-documents")
     total = rows.count()
     places = rows.select("_row", F.col(link).alias("_link")).join(sizes.withColumn("_linked", F.lit(True)), "_link", "left")
