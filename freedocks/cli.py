@@ -35,7 +35,7 @@ from freedocks.operators.selection import LINE_ORDER
 from freedocks.plans import availability, usage
 from freedocks.session import build_session, shared_dir
 from freedocks.sinks.reports import sink_month_report, sink_station_report, sink_station_reports_by_month
-from freedocks.sinks.sheet import read_sheet, write_sheet_version
+from freedocks.sinks.sheet import current_sheet_version, read_sheet, write_sheet_version
 from freedocks.sources.csv_files import CSV_ORDER, scan_monthly_files, scan_status_csv
 from freedocks.sources.landing import land_status_lines
 from freedocks.sources.lines import STATUS_SUFFIX, read_line_table, status_fields
@@ -65,11 +65,7 @@ def month_dock_report(spark: SparkSession, src: str, out: str, on_error: str, po
     if pooled:
         sink_month_report(availability.network_dock_pct(fields, on_error=on_error, order_by=order), out, period_col=None)
         return
-    if parquet:
-        table = availability.month_dock_table(fields, on_error=on_error, order_by=order)
-    else:
-        table = availability.monthly_dock_pct(fields, on_error=on_error, order_by=order)
-    sink_month_report(table, out)
+    sink_month_report(availability.month_dock_table(fields, on_error=on_error, order_by=order), out)
 
 
 def station_dock_report(spark: SparkSession, src: str, out: str, on_error: str) -> None:
@@ -87,14 +83,14 @@ def station_dock_report_by_month(spark: SparkSession, src: str, out: str, on_err
 
 def usage_series(spark: SparkSession, src: str, out: str, on_error: str) -> None:
     """The whole workflow: the results table of filled monthly percentages, as Parquet."""
-    fields, _ = _fields(spark, src, keep_headers=src.rstrip("/").endswith(".parquet"))
-    series = usage.usage_series_from_status(fields, on_error=on_error)
+    fields, order = _fields(spark, src, keep_headers=src.rstrip("/").endswith(".parquet"))
+    series = usage.usage_series_from_status(fields, on_error=on_error, order_by=order)
     usage.results_table(series).write.mode("errorifexists").parquet(out)
 
 
 def usage_sheet_upsert(spark: SparkSession, src: str, out: str, on_error: str, seed: str | None = None) -> None:
     """Merge freshly computed monthly percentages into the versioned results sheet at ``out``."""
-    if seed:
+    if seed and not current_sheet_version(spark, out):
         fmt = "csv" if seed.endswith(".csv") else "parquet"
         write_sheet_version(as_sheet(scan_results(spark, seed, format=fmt)), out)
     fields, order = _fields(spark, src)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freedocks.operators.aggregation import month_summary
@@ -36,9 +36,11 @@ def filled_monthly_pct(
     return fill_bad_months(summary, bad_periods=bad_periods, max_missing=max_missing)
 
 
-def usage_series_from_status(fields: DataFrame, max_missing: float = 0.5, on_error: str = "drop") -> DataFrame:
+def usage_series_from_status(
+    fields: DataFrame, max_missing: float = 0.5, on_error: str = "drop", order_by: Sequence[str] = LINE_ORDER
+) -> DataFrame:
     """The whole workflow: monthly percentages, bad months filled, labelled for the chart."""
-    filled = filled_monthly_pct(fields, max_missing=max_missing, on_error=on_error)
+    filled = filled_monthly_pct(fields, max_missing=max_missing, on_error=on_error, order_by=order_by)
     series = usage_series(filled.drop("year", "month"))
     return series.select(
         "period", "year", "month", "month_name", "pct", "missing_share", "filled_pct", "filled", "pos"
@@ -64,13 +66,8 @@ def upsert_usage_sheet(computed: DataFrame, sheet: DataFrame) -> DataFrame:
     from. Merging the result again with the same computed months gives the
     same rows.
     """
-    fresh = computed.where(F.col("pct").isNotNull()).select(
-        F.col("period").alias("ano_mes"), F.col("pct").alias("porcentaje"), F.lit("status").alias("source")
-    )
-    keys = split_period(computed.where(F.col("pct").isNotNull()).select("period"), strict=True).select("year", "month")
-    kept = (
-        split_period(sheet, strict=False)
-        .join(keys, on=["year", "month"], how="left_anti")
-        .select(F.col("period").alias("ano_mes"), F.col("pct").alias("porcentaje"), F.lit("sheet").alias("source"))
-    )
-    return fresh.unionByName(kept)
+    fresh = split_period(computed.where(F.col("pct").isNotNull()).select("period", "pct"), strict=True).withColumn("source", F.lit("status"))
+    rows = fresh.unionByName(split_period(sheet.select("period", "pct"), strict=False).withColumn("source", F.lit("sheet")))
+    replaced = F.max(F.col("source") == "status").over(Window.partitionBy("year", "month"))
+    kept = rows.withColumn("replaced", replaced).where("source = 'status' or not replaced")
+    return kept.select(F.col("period").alias("ano_mes"), F.col("pct").alias("porcentaje"), "source")

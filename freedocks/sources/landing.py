@@ -15,9 +15,8 @@ one piece:
 
 The per-split table has one row per input split, about one per 128 MB of input.
 It is checkpointed (under ``spark.checkpoint.dir``) so the input is read twice
-in all, once to count lines and once to number them; its row count is then
-known, and it is broadcast only when under ``broadcast_limit`` rows, otherwise
-joined by a shuffle on (file, split). File scans are deterministic, so
+in all, once to count lines and once to number them; adaptive execution picks
+the join by the table's measured size. File scans are deterministic, so
 recomputing a lost task gives the same numbers.
 """
 
@@ -28,8 +27,6 @@ from pyspark.sql import functions as F
 
 from freedocks.session import shared_dir
 
-# Splits whose offsets may be broadcast: 2 million rows of (path, offset, counts) stay within tens of MB.
-DEFAULT_BROADCAST_LIMIT = 2_000_000
 
 
 def _text_lines(spark: SparkSession, path: str, suffix: str | None) -> DataFrame:
@@ -49,7 +46,6 @@ def land_status_lines(
     spark: SparkSession,
     path: str,
     suffix: str | None = None,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """Every line of the text files below ``path`` as ``file_name, line_no, line``.
 
@@ -71,8 +67,6 @@ def land_status_lines(
         F.coalesce(F.sum("_n").over(earlier_splits), F.lit(0)).alias("_before"),
     )
     offsets = offsets.checkpoint()
-    if offsets.count() <= broadcast_limit:
-        offsets = F.broadcast(offsets)
     numbered = lines.join(offsets, ["file_name", "_split"])
     line_no = F.col("_before") + (F.col("_pos") - F.col("_first_pos")) + F.lit(1)
     return numbered.select("file_name", line_no.cast("long").alias("line_no"), "line")

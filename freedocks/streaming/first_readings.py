@@ -44,9 +44,10 @@ def read_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     """Line-table files arriving anywhere below ``landing``, read as a stream with a fixed schema.
 
     Deliveries may land as their own sub-folders; every Parquet file below
-    ``landing`` is read once, in the order the source discovers it.
+    ``landing`` is read once, in the order the source discovers it. Copied files
+    may keep old timestamps, so no file counts as too old to be new.
     """
-    reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", "36500d").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(landing)

@@ -19,7 +19,6 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         local = tempfile.mkdtemp(prefix="freedocks-tests-")
-        session.conf.set("spark.checkpoint.dir", local)
         session.sparkContext.setCheckpointDir(local)
     yield session
 

@@ -68,6 +68,8 @@ def test_streaming_jobs_by_name(spark, scratch):
     cli.first_reading_stream(spark, landing, out)
     assert [tuple(r)[:4] for r in current_monthly_pct(spark, out).collect()] == [("2019_01", 5, 48, 37)]
     line_table(spark, {"d/2020/2020_01_STATIONS.csv": C}).write.parquet(os.path.join(landing, "two"))
+    for path in glob.glob(os.path.join(landing, "two", "part-*")):  # copied with its old timestamp
+        os.utime(path, (os.path.getmtime(path) - 10 * 86400,) * 2)
     cli.first_reading_stream(spark, landing, out)
     assert {r.period for r in current_monthly_pct(spark, out).collect()} == {"2019_01", "2020_01"}
     ingest = os.path.join(scratch, "ingest")
@@ -106,3 +108,33 @@ def test_usage_series_writes_the_filled_results_table(spark, scratch):
     cli.usage_series(spark, lines, out, "drop")
     got = {r.ano_mes: r.porcentaje for r in spark.read.parquet(out).collect()}
     assert round(got["2023_08"], 2) == 43.53 and got["2023_09"] == got["2023_08"] and got["2023_10"] == 70.0
+
+
+def test_csv_files_and_line_tables_give_the_same_reports(spark, scratch):
+    missing = [A[0], "1,NA,0,0,NA", "2,NA,0,0,4"]
+    files = {"2019/2019_01_STATIONS.csv": A, "2019/2019_02_STATIONS.csv": missing, "2020/2020_01_STATIONS.csv": B}
+    for name, lines in files.items():
+        write_file(os.path.join(scratch, "csv"), name, lines)
+    line_table(spark, files).write.parquet(os.path.join(scratch, "lines.parquet"))
+    reports, series = [], []
+    for source in ("csv", "lines.parquet"):
+        out = os.path.join(scratch, f"{source}-out")
+        cli.month_dock_report(spark, os.path.join(scratch, source), f"{out}/month", "drop")
+        reports.append({p.split("period=")[1][:7]: open(p).read() for p in glob.glob(f"{out}/month/period=*/part-*")})
+        cli.usage_series(spark, os.path.join(scratch, source), f"{out}/series", "drop")
+        series.append(sorted(spark.read.parquet(f"{out}/series").collect()))
+    assert reports[0] == reports[1] and set(reports[0]) == {"2019_01", "2019_02", "2020_01"}
+    assert series[0] == series[1]
+
+
+def test_a_seed_is_loaded_only_into_a_new_sheet(spark, scratch):
+    from freedocks.sinks.sheet import read_sheet
+
+    seed, sheet = os.path.join(scratch, "seed.csv"), os.path.join(scratch, "sheet")
+    with open(seed, "w") as fh:
+        fh.write("Año_Mes,Porcentaje\n2018_01,10.0\n")
+    for name, lines in {"2019_01": A, "2020_01": C}.items():
+        path = os.path.join(scratch, f"{name}.parquet")
+        line_table(spark, {f"d/{name}_STATIONS.csv": lines}).write.parquet(path)
+        cli.usage_sheet_upsert(spark, path, sheet, "fail", seed=seed)
+    assert {r.ano_mes for r in read_sheet(spark, sheet).collect()} == {"2018_01", "2019_01", "2020_01"}

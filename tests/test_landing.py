@@ -17,20 +17,23 @@ def write(root, rel, text):
         fh.write(text)
 
 
-@pytest.mark.parametrize("max_bytes,limit", [("134217728", 2_000_000), ("4096", 2_000_000), ("4096", 0)])
-def test_line_numbers_are_exact(spark, scratch, max_bytes, limit):
+@pytest.mark.parametrize("max_bytes,broadcast", [("134217728", "10m"), ("4096", "10m"), ("4096", "-1")])
+def test_line_numbers_are_exact(spark, scratch, max_bytes, broadcast):
     big = ["station_id,bikes,c2,c3,docks"] + [f"{i % 50},{i},0,0,{i % 7}" for i in range(20_000)]
     write(scratch, "drop_000/2019/2019_01_STATIONS.csv", "\n".join(A) + "\n")
     write(scratch, "drop_000/2019/2019_02_STATIONS.csv", "\n".join(B[:4] + [""] + B[4:]) + "\n")
     write(scratch, "drop_001/2020/2020_01_STATIONS.csv", "\r\n".join(C) + "\r\n")
     write(scratch, "drop_001/2020/2020_02_STATIONS.csv", "\n".join(big) + "\n")
     write(scratch, "drop_000/2019/2019_INFO.csv", "station_id,name\n1,x\n")
-    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", max_bytes)
+    wanted = {"spark.sql.files.maxPartitionBytes": max_bytes, "spark.sql.autoBroadcastJoinThreshold": broadcast}
+    previous = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
-        rows = land_status_lines(spark, scratch, suffix="_STATIONS.csv", broadcast_limit=limit).collect()
+        rows = land_status_lines(spark, scratch, suffix="_STATIONS.csv").collect()
     finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
     got = {}
     for r in rows:
         got.setdefault(r.file_name.rsplit("/", 1)[-1], {})[r.line_no] = r.line

@@ -6,7 +6,7 @@ from freedocks.session import CHECKPOINT_DIR_KEY, new_work_path, shared_dir
 
 
 def test_shared_dir_is_the_checkpoint_setting(spark):
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY)
+    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     assert shared_dir(spark) == configured.rstrip("/")
 
 
