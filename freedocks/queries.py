@@ -1,7 +1,8 @@
 """Ready-made queries over a folder of line tables.
 
-Each query is a function of ``(spark, tables_dir)`` returning a lazy
-DataFrame. ``tables_dir`` holds the Parquet tables ``dock_status_lines``
+Each query is a function of ``(spark, tables_dir)`` returning a DataFrame.
+Most are lazy; those that number rows or read written reports back do that
+work when called. ``tables_dir`` holds the Parquet tables ``dock_status_lines``
 (every line of the monthly status files), ``station_info_lines`` (every line of
 the yearly info files) and ``usage_sheet`` (the hand-kept results sheet).
 
@@ -576,9 +577,12 @@ FROM pivoted
 
 
 def year_comparison_from_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly network percentages of the chart years side by side, straight from the status files."""
-    fields = status_fields(status_lines(spark, tables_dir))
-    monthly = availability.monthly_dock_pct(fields, on_error="drop").select("period", "pct")
+    """Monthly network percentages of the chart years side by side, straight from the status files.
+
+    A month whose files hold no valid reading keeps its row, with nulls.
+    """
+    fields = status_fields(status_lines(spark, tables_dir), keep_headers=True)
+    monthly = availability.month_dock_table(fields, on_error="drop").select("period", "pct")
     compared = usage.year_comparison(monthly, years=CHART_YEARS)
     return compared.where(F.col("month").between(1, 12))
 
