@@ -30,6 +30,8 @@ HASHES, TREES, LEAF = 128, 12, 256
 STARS = 3
 #: Share of equal hashes from which a pair is confirmed on its sets, 3.4 standard deviations below the threshold.
 LIKELY = 0.62
+#: Shingles that a document's sample holds at most about; smaller sets are sampled whole.
+SAMPLE = 512
 
 _random = np.random.default_rng(11)
 _BYTES = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -88,18 +90,24 @@ def branches(nodes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     return rows, mixed(mixed(nodes[rows] ^ column * _STEP) + value)
 
 
+def sample(hashes: np.ndarray) -> np.ndarray:
+    """16 bits of each shingle hash, of all in a small set and of every second, fourth, ... by hash in a large one."""
+    mask = np.uint64(2 ** int(np.ceil(np.log2(max(1, len(hashes) / SAMPLE)))) - 1)
+    return hashes[(hashes >> np.uint64(16)) & mask == 0].astype(np.uint16)
+
+
 _ROOTS = mixed(np.arange(1, TREES + 1, dtype=np.uint64))
 
 
 def describe(text: str | None) -> tuple:
-    """Size of the text's shingle set, a 128-bit key of it, its minwise hashes in a byte each, and its first nodes."""
+    """Size of the text's shingle set, a 128-bit key of it, its minwise hashes in a byte each, a sample of it, and its first nodes."""
     found = shingles(text)
     if not len(found):
-        return 0, None, None, []
+        return 0, None, None, None, []
     least = minwise(found)
     _, nodes = branches(_ROOTS, np.broadcast_to(least, (TREES, HASHES)))
     key = np.array([found.sum(), np.bitwise_xor.reduce(mixed(found))]).tobytes()
-    return len(found), key, (least >> np.uint32(24) ^ least & np.uint32(255)).astype(np.uint8).tobytes(), np.unique(nodes).view(np.int64).tolist()
+    return len(found), key, (least >> np.uint32(24) ^ least & np.uint32(255)).astype(np.uint8).tobytes(), sample(found).tobytes(), np.unique(nodes).view(np.int64).tolist()
 
 
 def _signatures(column: pa.Array) -> np.ndarray:
@@ -124,6 +132,25 @@ def compare_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _longs(batch.column("a").to_numpy()[rows], batch.column("b").to_numpy()[rows], agree)
 
 
+def alike(one: bytes, size: int, others: list[bytes], sizes: np.ndarray) -> np.ndarray:
+    """Whether each of the other sets may be as similar to the one as PERCENT asks, by their samples and sizes.
+
+    The share of the more thinly sampled set that the other holds gives the size
+    of the intersection: exactly for whole sets, else within 4.5 standard deviations.
+    """
+    mine = np.frombuffer(one, np.uint16)
+    table = np.zeros(2**16, bool)
+    table[mine] = True
+    lengths = np.array([len(x) // 2 for x in others])
+    held = np.concatenate([[0], np.cumsum(table[np.frombuffer(b"".join(others), np.uint16)])])
+    ends = np.cumsum(lengths)
+    shared = held[ends] - held[ends - lengths]
+    thinner = lengths / sizes <= len(mine) / size
+    drawn, whole = np.where(thinner, lengths, len(mine)), np.where(thinner, sizes, size)
+    share = np.minimum(PERCENT / (100 + PERCENT) * (size + sizes) / whole, 1)
+    return shared >= share * drawn - np.where(drawn < whole, 4.5 * np.sqrt(drawn * share * (1 - share)) + 1, 1e-6)
+
+
 def compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Likely pairs within each node whose rows have different roots.
 
@@ -132,9 +159,9 @@ def compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """
     held = None
     for batch in batches:
-        columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("node", "id", "root", "asked")] + [_signatures(batch.column("signature"))]
+        columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("node", "id", "root", "asked", "n_shingles", "sample")] + [_signatures(batch.column("signature"))]
         new = 0 if held is None else len(held[0])
-        nodes, ids, roots, asked, signatures = [np.concatenate(c) for c in zip(held, columns, strict=True)] if held else columns
+        nodes, ids, roots, asked, sizes, samples, signatures = [np.concatenate(c) for c in zip(held, columns, strict=True)] if held else columns
         starts = np.searchsorted(nodes, nodes)
         rows = np.arange(len(nodes))
         for rank in range(LEAF):
@@ -145,10 +172,15 @@ def compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             met = met[asked[other[met]] & (roots[other[met]] != roots[met])]
             if len(met):
                 likely, agree = _likely(signatures[met], signatures[other[met]])
-                a, b = ids[other[met[likely]]], ids[met[likely]]
-                yield _longs(np.minimum(a, b), np.maximum(a, b), agree)
+                if not len(likely):
+                    continue
+                met = met[likely]
+                groups = np.split(met, np.flatnonzero(np.diff(other[met])) + 1)
+                keep = np.concatenate([alike(samples[other[g[0]]], sizes[other[g[0]]], samples[g].tolist(), sizes[g]) for g in groups])
+                a, b = ids[other[met[keep]]], ids[met[keep]]
+                yield _longs(np.minimum(a, b), np.maximum(a, b), agree[keep])
         last = int(starts[-1]) if len(nodes) else 0
-        held = [c[last:][asked[last:]] for c in (nodes, ids, roots, asked, signatures)]
+        held = [c[last:][asked[last:]] for c in (nodes, ids, roots, asked, sizes, samples, signatures)]
 
 
 def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +203,7 @@ def star_pairs(members: DataFrame, signatures: DataFrame, turn: int) -> DataFram
     return pairs.join(left, "a").join(right, "b").select("a", "b", "signature_a", "signature_b").mapInArrow(compare_stars, PAIRS)
 
 
-def crossing_pairs(members: DataFrame, signatures: DataFrame) -> DataFrame:
+def crossing_pairs(members: DataFrame, signatures: DataFrame, samples: DataFrame) -> DataFrame:
     """The likely pairs of different roots that meet in a node of ``members`` (id, root, node).
 
     Where all but LEAF documents of a node have one root, or it has no more than
@@ -188,7 +220,7 @@ def crossing_pairs(members: DataFrame, signatures: DataFrame) -> DataFrame:
         pieces = F.ceil(F.col("all") / 4096).cast("int")
         piece = F.when(F.col("asked"), F.sequence(F.lit(1), pieces)).otherwise(F.array((F.pmod("id", pieces) + 1).cast("int")))
         ready = ready.withColumn("piece", F.explode(piece)).select(F.xxhash64("node", "piece").alias("node"), "id", "root", "asked", "signature")
-        pairs = ready.repartition("node").sortWithinPartitions("node", F.desc("asked"), "id").mapInArrow(compare_nodes, PAIRS).distinct()
+        pairs = ready.join(samples, "id").repartition("node").sortWithinPartitions("node", F.desc("asked"), "id").mapInArrow(compare_nodes, PAIRS).distinct()
         pairs = stored(pairs, "candidate-pairs")
         found = pairs if found is None else found.unionAll(pairs)
         large = met.where(F.col("all") - F.col("most") > LEAF)
@@ -226,7 +258,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     to others. A row without an id keeps a null component.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    described = map_texts(docs, "text", "n_shingles long, key binary, signature binary, nodes array<long>", lambda: lambda texts: map(describe, texts)).drop("text")
+    described = map_texts(docs, "text", "n_shingles long, key binary, signature binary, sample binary, nodes array<long>", lambda: lambda texts: map(describe, texts)).drop("text")
     described = stored(described, "shingle-sets")
     same = described.where("n_shingles > 0 and id is not null").groupBy("key").agg(F.min("id").alias("same_id"))
     same = stored(same, "equal-sets")
@@ -242,7 +274,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         links = stored(new if links is None else links.unionAll(new), "links")
         roots = components(links)
         rooted = members.join(roots.select(F.col("a").alias("id"), F.col("b").alias("root")), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    rest = stored(crossing_pairs(rooted, signatures).select("a", "b"), "candidate-pairs")
+    rest = stored(crossing_pairs(rooted, signatures, sets.select("id", "n_shingles", "sample")).select("a", "b"), "candidate-pairs")
     if not rest.isEmpty():
         roots = components(links.unionAll(confirmed(rest, docs)))
 

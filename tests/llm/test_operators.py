@@ -202,3 +202,17 @@ def test_empty_tables_give_empty_results(spark, docs, tokenizer_file, scratch):
     assert shards.balanced_shards(none, "text", 4).count() == 0
     token_store.write_token_store(none, f"{scratch}/none", tokenizer_file, 1)
     assert token_store.read_token_store(spark, f"{scratch}/none", spark.range(3).withColumnRenamed("id", "key")).count() == 0
+
+
+def test_samples_lose_no_similar_sets():
+    random = np.random.default_rng(3)
+    for size in (1, 5, 100, 3000):
+        one = np.unique(random.integers(0, 2**63, size, dtype=np.uint64))
+        others = [np.union1d(one[int(random.integers(0, size // 4 + 1)) :], random.integers(0, 2**63, int(random.integers(0, size // 5 + 1)), dtype=np.uint64)) for _ in range(200)]
+        shared = np.array([len(np.intersect1d(one, other)) for other in others])
+        sizes = np.array([max(1, len(other)) for other in others])
+        similar = 100 * shared >= near_duplicates.PERCENT * (size + sizes - shared)
+        found = near_duplicates.alike(near_duplicates.sample(one).tobytes(), size, [near_duplicates.sample(other).tobytes() for other in others], sizes)
+        assert similar.any() and not (similar & ~found).any()
+        if size == 100:
+            assert (similar == found).all()
