@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freedocks.functions import dock_pct, format_pct, strict_int
@@ -131,3 +131,16 @@ def line_dock_pct(fields: DataFrame) -> DataFrame:
     typed = ok.select("file_name", "line_no", strict_int("bikes").alias("bikes"), strict_int("docks").alias("docks"))
     pct = dock_pct("bikes", "docks")
     return typed.select("*", pct.alias("pct"), format_pct(pct).alias("pct_text"))
+
+
+def delivery_dock_pct(fields: DataFrame) -> DataFrame:
+    """The month job per delivery folder, with the change from the latest earlier delivery that has a figure.
+
+    ``fields`` should keep header lines, so that a delivered file without
+    readings keeps its row. Values that aren't strict integers are skipped.
+    """
+    by = ("delivery", "period")
+    delivered = fields.withColumn("delivery", F.substring_index("file_name", "/", 1))
+    table = month_summary(delivered, by=by, on_error="drop").select(*by, "stations", "bikes", "docks", "pct")
+    earlier = Window.partitionBy("period").orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
+    return table.withColumn("change", F.col("pct") - F.last("pct", ignorenulls=True).over(earlier))

@@ -4,7 +4,8 @@ Each query is a function of ``(spark, tables_dir)`` returning a DataFrame.
 Most are lazy; those that number rows or read written reports back do that
 work when called. ``tables_dir`` holds the Parquet tables ``dock_status_lines``
 (every line of the monthly status files), ``station_info_lines`` (every line of
-the yearly info files) and ``usage_sheet`` (the hand-kept results sheet).
+the yearly info files), ``redelivered_status_lines`` (status files delivered
+again and not merged yet) and ``usage_sheet`` (the hand-kept results sheet).
 
 Queries whose result can be stated in SQL carry it as a ``*_SQL`` constant
 beside them: DuckDB SQL over the same tables registered as views under their
@@ -30,7 +31,7 @@ from freedocks.operators.aggregation import month_summary
 from freedocks.operators.cleaning import filter_valid, parse_errors
 from freedocks.operators.ordering import with_position
 from freedocks.operators.trends import usage_series
-from freedocks.plans import availability, usage
+from freedocks.plans import availability, capacity, profile, usage
 from freedocks.plans.ingest import typed_readings
 from freedocks.session import new_work_path
 from freedocks.sinks.reports import sink_month_report, sink_station_report
@@ -40,6 +41,7 @@ from freedocks.sources.results import scan_results
 
 STATUS_TABLE = "dock_status_lines"
 INFO_TABLE = "station_info_lines"
+REDELIVERED_TABLE = "redelivered_status_lines"
 SHEET_TABLE = "usage_sheet"
 
 # Years compared on the usage chart.
@@ -663,3 +665,23 @@ UNION ALL
 SELECT s.ano_mes, s.porcentaje, 'sheet' AS source FROM sheet s
 WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.year = s.year AND f.month = s.month)
 """
+
+
+# --- deliveries, capacity and hours -------------------------------------------------------
+
+
+def monthly_dock_pct_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month job per delivery folder, re-deliveries included, to see what a re-delivered month would change."""
+    lines = read_line_table(spark, table_path(tables_dir, STATUS_TABLE), table_path(tables_dir, REDELIVERED_TABLE))
+    return availability.delivery_dock_pct(status_fields(lines, keep_headers=True))
+
+
+def station_capacity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's stated capacity per year against the bikes plus docks it reports."""
+    info = read_line_table(spark, table_path(tables_dir, INFO_TABLE))
+    return capacity.station_capacity_check(status_fields(status_lines(spark, tables_dir)), info)
+
+
+def hourly_dock_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Network free-dock percentage by local hour of day, on workdays and weekends, for each year."""
+    return profile.hourly_dock_profile(status_fields(status_lines(spark, tables_dir), with_line=True))
