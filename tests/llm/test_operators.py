@@ -171,6 +171,22 @@ def test_shards_are_even_and_keep_links_together(spark):
     assert all(len(homes[f"pair {i}"]) == 1 for i in range(20)) and len(homes["many"]) <= 3
 
 
+def test_links_stay_together_without_unlinked_documents(spark):
+    def spread(links):
+        placed = shards.balanced_shards(spark.createDataFrame(list(enumerate(links)), "doc_id long, link string"), "link", 10).collect()
+        sizes, homes = defaultdict(int), defaultdict(set)
+        for row in placed:
+            sizes[row["shard"]] += 1
+            homes[row["link"]].add(row["shard"])
+        assert len(placed) == len(links) and len(sizes) == 10 and max(sizes.values()) - min(sizes.values()) <= 1
+        return homes
+
+    assert all(len(at) == 1 for at in spread([f"pair {i // 2}" for i in range(1000)]).values())
+    assert sum(len(at) > 1 for at in spread([f"three {i // 3}" for i in range(1002)]).values()) <= 9
+    mixed = spread(["many"] * 330 + [f"pair {i // 2}" for i in range(330)] + [f"own {i}" for i in range(343)])
+    assert len(mixed.pop("many")) == 4 and all(len(at) == 1 for at in mixed.values())
+
+
 def test_quality_is_learnt(spark):
     rng = random.Random(5)
     def text(i): return " ".join(rng.choice(WORDS) + ("&&&" if i % 4 == 0 else "") for _ in range(40))
