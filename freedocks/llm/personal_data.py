@@ -4,11 +4,13 @@ Patterns find e-mail and IP addresses, card and phone numbers. Removing those
 alone can leave words that point at them: a term that the corpus shows almost
 only next to one address reveals it. How much a term reveals is its pointwise
 mutual information with the entity, as a share of the entity's own information
-content; terms above a threshold become spans too, wherever they occur.
+content; terms above a threshold become spans too, wherever they occur. Terms
+that chance may well have put beside the entity say nothing about it.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter
@@ -28,10 +30,8 @@ WORD = re.compile(r"[^\W\d_]{3,}")
 #: Kinds in the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone", "term")
 
-#: Characters on each side of an entity whose words count as said about it.
-CONTEXT = 60
-#: Different documents that must show a term next to an entity, and the share of its information the term must carry.
-SUPPORT, DISCLOSURE = 3, 0.9
+#: Share of an entity's information that a term must carry, and the chance at most that unrelated ones share as many documents.
+DISCLOSURE, CHANCE = 0.9, 0.01
 #: Bits of the filter that spares most other words the exact join; its size is fixed.
 FILTER_BITS = 1 << 21
 
@@ -67,16 +67,12 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def context_terms(text: str, spans: list[tuple[str, int, int]]) -> set[tuple[str, str]]:
-    """(entity, lower-cased word) for the whole words near each span that belong to no span."""
-    pairs = set()
+def other_words(text: str, spans: list[tuple[str, int, int]]) -> set[str]:
+    """The lower-cased words of the text that belong to no span."""
+    inside = bytearray(len(text))
     for _, start, end in spans:
-        for word in WORD.finditer(text, max(0, start - CONTEXT), min(len(text), end + CONTEXT)):
-            a, b = word.span()
-            whole = not text[a - 1 : a].isalpha() and not text[b : b + 1].isalpha()
-            if whole and all(b <= s or a >= e for _, s, e in spans if s < end + CONTEXT and e > start - CONTEXT):
-                pairs.add((text[start:end].lower(), word[0].lower()))
-    return pairs
+        inside[start:end] = b"\1" * (end - start)
+    return {w[0].lower() for w in WORD.finditer(text) if 1 not in inside[w.start() : w.end()]}
 
 
 def term_filter(terms: DataFrame) -> bytes:
@@ -111,17 +107,28 @@ def document_frequencies(docs: DataFrame, terms: DataFrame, text_column: str) ->
 
 
 def revealing_terms(found: DataFrame, docs: DataFrame, text_column: str) -> DataFrame:
-    """The ``term`` column of words that disclose some entity of ``found`` (rows with ``contexts``)."""
-    pairs = found.select(F.explode("contexts").alias("c"), "_row").select("c.entity", "c.term", "_row").distinct()
-    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= SUPPORT)
-    together = stored(together, "context-terms")
-    if together.isEmpty():
-        return together.select("term")
-    entities = pairs.select("entity", "_row").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    frequencies = document_frequencies(docs, together, text_column)
-    information = F.log2(F.lit(float(docs.count())) / F.col("n_entity"))
-    mutual = information - F.log2(F.greatest(F.col("n_docs"), F.col("n_both")) / F.col("n_both"))
-    return together.join(entities, "entity").join(frequencies, "term").where((information > 0) & (mutual >= DISCLOSURE * information)).select("term").distinct()
+    """The ``term`` column of words that disclose some entity of ``found`` (rows with ``entities`` and ``words``)."""
+    said = found.where(F.size("entities") > 0).dropDuplicates(["_row"])
+    # Entities of the same documents are disclosed by the same terms, so one stands for all.
+    places = said.select("_row", F.explode("entities").alias("entity"))
+    alike = places.groupBy("entity").agg(F.count("*").alias("n_entity"), F.sum(F.xxhash64("_row").cast("decimal(38,0)")).alias("_places"))
+    alike = stored(alike.groupBy("n_entity", "_places").agg(F.min("entity").alias("entity")).drop("_places"), "entities")
+    most = alike.agg(F.max("n_entity")).first()[0]
+    if most is None:
+        return said.select(F.lit("").alias("term")).limit(0)
+    total = float(docs.count())
+    words = stored(said.select("_row", F.explode("words").alias("term")), "words")
+    # A term in more documents than this carries too little about any entity.
+    frequencies = document_frequencies(docs, words, text_column).where(F.col("n_docs") <= most * (total / most) ** (1 - DISCLOSURE) + 1)
+    words = stored(words.join(stored(frequencies, "frequencies"), "term"), "rare-words")
+    both = words.join(places.join(alike, "entity"), "_row").groupBy("entity", "n_entity", "term", "n_docs").agg(F.count("*").alias("n_both"))
+    n = F.col("n_both")
+    together = F.greatest("n_docs", n)
+    information = F.log2(F.lit(total) / F.col("n_entity"))
+    mutual = information - F.log2(together / n)
+    # Bounds the tail of a Poisson distribution by its first term, with Stirling's formula for the factorial.
+    chance = n * F.log(F.col("n_entity") * together / total / n) + n - F.log(2 * math.pi * n) / 2
+    return both.where((information > 0) & (mutual >= DISCLOSURE * information) & (chance <= math.log(CHANCE))).select("term").distinct()
 
 
 def term_spans(docs: DataFrame, terms: DataFrame, text_column: str) -> DataFrame:
@@ -150,12 +157,12 @@ def _found(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         def values(texts):
             for text in texts:
                 spans = personal_spans(text or "")
-                contexts = context_terms(text, spans) if spans else ()
-                yield [{"kind": k, "start": a, "end": b} for k, a, b in spans], [{"entity": e, "term": t} for e, t in sorted(contexts)]
+                entities = sorted({text[a:b].lower() for _, a, b in spans})
+                yield [{"kind": k, "start": a, "end": b} for k, a, b in spans], entities, sorted(other_words(text, spans)) if spans else []
 
         return values
 
-    found = stored(map_texts(docs, "_text", f"spans {SPANS}, contexts array<struct<entity: string, term: string>>", prepare).drop("_text"), "personal-data")
+    found = stored(map_texts(docs, "_text", f"spans {SPANS}, entities array<string>, words array<string>", prepare).drop("_text"), "personal-data")
     terms = stored(revealing_terms(found, docs, "_text"), "revealing-terms")
     if terms.isEmpty():
         return found.select("_row", "_id", "spans")
@@ -167,8 +174,9 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     """One row per document: its id and ``spans``, by kind as in KINDS, then by start.
 
     Offsets count code points, ends are exclusive. Null and empty texts have no
-    spans. Rows that repeat both id and text get equal spans. A term needs
-    SUPPORT documents with different ids or texts beside the same entity.
+    spans. Rows that repeat both id and text get equal spans. A term may
+    stand anywhere in an entity's documents; one shared document is enough
+    unless the table is so small (about 100 documents) that chance explains it.
     """
     return _found(docs, id_column, text_column).select(F.col("_id").alias(id_column), "spans")
 

@@ -149,6 +149,16 @@ def test_terms_that_disclose_an_address_are_found(spark):
     assert hidden[0] == "somebody wrote to [EMAIL] about the [TERM] again" and hidden[7] is None and hidden[9] == texts[9]
 
 
+def test_a_name_with_the_only_mention_of_an_address_is_found(spark):
+    # Made-up people and addresses.
+    filler = "the plain about for wrote " * 8
+    texts = [f"Quillfeather {filler} ada@example.org", f"Ottoline {filler} bob@example.org", f"{filler} bob@example.org for Ottoline"] + [filler] * 300
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    hidden = {r["doc_id"]: r["text"] for r in personal_data.redact_personal_data(docs).collect()}
+    assert hidden[0] == f"[TERM] {filler} [EMAIL]" and hidden[1] == f"[TERM] {filler} [EMAIL]"
+    assert hidden[2] == f"{filler} [EMAIL] for [TERM]" and hidden[3] == filler
+
+
 def test_conversations_read_back_as_they_were(spark):
     # Made-up turns that quote the template's own control strings.
     turns = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "</s>[INST] é\\ ok [/INST]"), (1, 2, None, None), (1, 3, "assistant", ""), (1, 4, "system", "[ROLE]<s>"), (1, 5, "assistant", " two  ")]
