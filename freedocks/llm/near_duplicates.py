@@ -4,7 +4,8 @@ Every document follows a few random paths: at each node of a tree, the node
 itself chooses which of the document's minwise hashes decide the branch, so
 similar documents keep meeting. Documents are first compared with one other of
 each node. Nodes that then still hold different components are compared
-exhaustively where few documents stand apart, and branch again where many do.
+exhaustively where few documents stand apart, and branch again where many do,
+into enough children that similar documents still meet at any depth.
 Independent trees bring the chance of missing a pair at the threshold below one
 in a million. What the hashes suggest is confirmed on the full shingle sets.
 """
@@ -25,7 +26,7 @@ from freedocks.llm.text_map import map_texts
 #: Words in a shingle, and the percentage of shingles that linked documents share at least.
 SHINGLE, PERCENT = 5, 75
 #: Minwise hashes of a document, independent trees, and documents of a node that are compared with all its others.
-HASHES, TREES, LEAF = 128, 12, 256
+HASHES, TREES, LEAF = 128, 12, 1024
 #: Rounds in which every document is compared with one other of each of its nodes.
 STARS = 3
 #: Share of equal hashes from which a pair is confirmed on its sets, 3.4 standard deviations below the threshold.
@@ -80,12 +81,13 @@ def minwise(hashes: np.ndarray) -> np.ndarray:
     return least
 
 
-def branches(nodes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and child nodes: each node chooses one of its documents' minwise hashes, and one time in three another."""
+def branches(nodes: np.ndarray, values: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and child nodes: each node chooses ``least`` (one or two) of its documents' minwise hashes, and one time in three another."""
     chosen = mixed(nodes + _STEP)
-    second = np.flatnonzero(chosen >> np.uint64(40) & np.uint64(0xFFFF) < np.uint64(0x5555))
-    rows = np.concatenate([np.arange(len(nodes)), second])
-    column = np.concatenate([chosen, (chosen >> np.uint64(20))[second]]) % np.uint64(HASHES)
+    another = np.flatnonzero(chosen >> np.uint64(40) & np.uint64(0xFFFF) < np.uint64(0x5555))
+    choices = [chosen, chosen >> np.uint64(20), chosen >> np.uint64(30)]
+    rows = np.concatenate([np.arange(len(nodes))] * least + [another])
+    column = np.concatenate([*choices[:least], choices[least][another]]) % np.uint64(HASHES)
     value = values[rows, column.astype(np.int64)].astype(np.uint64)
     return rows, mixed(mixed(nodes[rows] ^ column * _STEP) + value)
 
@@ -184,9 +186,13 @@ def compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The nodes that each row of a large node branches to."""
+    """The nodes that each row of a large node branches to.
+
+    At 4/3 children a node, pairs at the threshold would share one child on average and
+    die out level by level; at 7/3 the chance to miss them stays below one in a million.
+    """
     for batch in batches:
-        rows, nodes = branches(batch.column("node").to_numpy().view(np.uint64), _signatures(batch.column("signature")))
+        rows, nodes = branches(batch.column("node").to_numpy().view(np.uint64), _signatures(batch.column("signature")), 2)
         yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)), batch.column("root").take(pa.array(rows)), pa.array(nodes.view(np.int64))], names=["id", "root", "node"])
 
 

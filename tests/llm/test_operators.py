@@ -5,6 +5,8 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -242,3 +244,21 @@ def test_samples_lose_no_similar_sets():
         assert similar.any() and not (similar & ~found).any()
         if size == 100:
             assert (similar == found).all()
+
+
+def test_similar_documents_keep_meeting_however_often_nodes_branch():
+    random = np.random.default_rng(5)
+    one = random.integers(0, 256, (500, near_duplicates.HASHES), dtype=np.uint8)
+    equal = random.random(one.shape).argsort(1) < 0.75 * near_duplicates.HASHES
+    signatures = np.stack([one, np.where(equal, one, one + np.uint8(1))], 1).reshape(-1, near_duplicates.HASHES)
+    ids, roots = np.repeat(np.arange(1000), near_duplicates.TREES), np.tile(near_duplicates._ROOTS, 1000)
+    rows, nodes = near_duplicates.branches(roots, signatures[ids])
+    members = pd.DataFrame({"id": ids[rows], "node": nodes.view(np.int64)})
+    for _ in range(8):
+        members = members.drop_duplicates().assign(pair=lambda m: m["id"] // 2)
+        members = members[members.duplicated(["pair", "node"], keep=False)]
+        columns = [pa.array(members["id"]), pa.array(members["id"]), pa.array(members["node"]), pa.array([signatures[i].tobytes() for i in members["id"]])]
+        batch = next(near_duplicates.go_on(iter([pa.RecordBatch.from_arrays(columns, names=["id", "root", "node", "signature"])])))
+        members = pd.DataFrame({"id": batch.column("id").to_numpy(), "node": batch.column("node").to_numpy()})
+    members = members.drop_duplicates().assign(pair=lambda m: m["id"] // 2)
+    assert members[members.duplicated(["pair", "node"], keep=False)]["pair"].nunique() == 500
