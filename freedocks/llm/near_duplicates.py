@@ -29,8 +29,8 @@ SHINGLE, PERCENT = 5, 75
 HASHES, TREES, LEAF = 128, 12, 1024
 #: Rounds in which every document is compared with one other of each of its nodes.
 STARS = 3
-#: Share of equal hashes from which a pair is confirmed on its sets, 3.4 standard deviations below the threshold.
-LIKELY = 0.62
+#: Share of equal hashes from which a pair's samples are compared, over 5 standard deviations below the threshold.
+LIKELY = 0.53
 #: Shingles that a document's sample holds at most about; smaller sets are sampled whole.
 SAMPLE = 512
 
@@ -153,6 +153,16 @@ def alike(one: bytes, size: int, others: list[bytes], sizes: np.ndarray) -> np.n
     return shared >= share * drawn - np.where(drawn < whole, 4.5 * np.sqrt(drawn * share * (1 - share)) + 1, 1e-6)
 
 
+def compare_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Those of given pairs (a, b, their set sizes and samples) that may be similar enough."""
+    for batch in batches:
+        size_a, size_b = (batch.column(f"n_shingles_{c}").to_numpy() for c in "ab")
+        sample_a, sample_b = (batch.column(f"sample_{c}").to_pylist() for c in "ab")
+        edges = [0, *(np.flatnonzero(np.diff(batch.column("a").to_numpy())) + 1).tolist(), batch.num_rows]
+        keep = [alike(sample_a[i], size_a[i], sample_b[i:j], size_b[i:j]) for i, j in zip(edges, edges[1:], strict=False) if i < j]
+        yield batch.select(["a", "b", "agree"]).filter(pa.array(np.concatenate([np.empty(0, bool), *keep])))
+
+
 def compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Likely pairs within each node whose rows have different roots.
 
@@ -199,14 +209,16 @@ def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 PAIRS = "a long, b long, agree long"
 
 
-def star_pairs(members: DataFrame, signatures: DataFrame, turn: int) -> DataFrame:
+def star_pairs(members: DataFrame, signatures: DataFrame, samples: DataFrame, turn: int) -> DataFrame:
     """The likely pairs of each document and one of another root in each of its nodes, which differs by ``turn``."""
     centre = F.min_by(F.struct("id", "root"), F.xxhash64("id", F.lit(turn)) if turn else F.col("id"))
     centres = members.groupBy("node").agg(centre.alias("centre"), (F.min("root") != F.max("root")).alias("mixed")).where("mixed")
     pairs = members.join(centres, "node").where("root != centre.root")
     pairs = pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
     left, right = (signatures.select(F.col("id").alias(c), F.col("signature").alias(f"signature_{c}")) for c in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "signature_a", "signature_b").mapInArrow(compare_stars, PAIRS)
+    likely = pairs.join(left, "a").join(right, "b").select("a", "b", "signature_a", "signature_b").mapInArrow(compare_stars, PAIRS)
+    left, right = (samples.select(F.col("id").alias(c), F.col("n_shingles").alias(f"n_shingles_{c}"), F.col("sample").alias(f"sample_{c}")) for c in "ab")
+    return stored(likely, "likely-pairs").join(right, "b").join(left, "a").mapInArrow(compare_samples, PAIRS)
 
 
 def crossing_pairs(members: DataFrame, signatures: DataFrame, samples: DataFrame) -> DataFrame:
@@ -269,18 +281,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     same = described.where("n_shingles > 0 and id is not null").groupBy("key").agg(F.min("id").alias("same_id"))
     same = stored(same, "equal-sets")
     sets = described.join(same, (described["key"] == same["key"]) & (described["id"] == same["same_id"]), "left_semi").dropDuplicates(["id"])
-    signatures = sets.select("id", "signature")
+    signatures, samples = sets.select("id", "signature"), sets.select("id", "n_shingles", "sample")
     members = stored(sets.select("id", F.explode("nodes").alias("node")), "nodes")
 
     # Most links are found with one document of each node; after that only pairs that would join components matter.
     links = roots = None
     rooted = members.withColumn("root", F.col("id"))
     for turn in range(STARS):
-        new = confirmed(stored(star_pairs(rooted, signatures, turn).select("a", "b"), "candidate-pairs"), docs)
+        new = confirmed(stored(star_pairs(rooted, signatures, samples, turn).select("a", "b"), "candidate-pairs"), docs)
         links = stored(new if links is None else links.unionAll(new), "links")
         roots = components(links)
         rooted = members.join(roots.select(F.col("a").alias("id"), F.col("b").alias("root")), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    rest = stored(crossing_pairs(rooted, signatures, sets.select("id", "n_shingles", "sample")).select("a", "b"), "candidate-pairs")
+    rest = stored(crossing_pairs(rooted, signatures, samples).select("a", "b"), "candidate-pairs")
     if not rest.isEmpty():
         roots = components(links.unionAll(confirmed(rest, docs)))
 

@@ -262,3 +262,10 @@ def test_similar_documents_keep_meeting_however_often_nodes_branch():
         members = pd.DataFrame({"id": batch.column("id").to_numpy(), "node": batch.column("node").to_numpy()})
     members = members.drop_duplicates().assign(pair=lambda m: m["id"] // 2)
     assert members[members.duplicated(["pair", "node"], keep=False)]["pair"].nunique() == 500
+
+
+def test_signatures_lose_no_similar_sets():
+    # 60 of 80 shingles are shared: exactly the threshold.
+    texts = [[" ".join([f"w{i}x{n}" for n in range(64)] + [f"{side}{i}x{n}" for n in range(10)]) for i in range(10_000)] for side in "ab"]
+    one, other = (np.frombuffer(b"".join(near_duplicates.describe(t)[2] for t in side), np.uint8).reshape(-1, near_duplicates.HASHES) for side in texts)
+    assert len(near_duplicates._likely(one, other)[0]) == 10_000
