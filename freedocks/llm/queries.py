@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freedocks.llm import chat, chunk_codec, decontaminate, near_duplicates, personal_data, quality, repeats, shards, token_store, vector_search
+from freedocks.llm import chat, chunk_codec, decontaminate, near_duplicates, personal_data, phrases, quality, quality_rules, repeats, shards, token_store, vector_search, whitening
 from freedocks.session import new_work_path
 
 #: The id written after every document, and the number of shards documents are spread over.
@@ -112,3 +112,23 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them."""
     made = chunk_codec.encode_documents(_table(spark, tables, "documents").select("doc_id", "text"), tokenizer_path("word_bpe_49k.json"), decode=True)
     return made.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts of every document, and whether it is kept: not too short, repetitive or unlike its language and source."""
+    return quality_rules.judge_documents(_table(spark, tables, "documents"))
+
+
+def language_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose two or three words belong together most."""
+    return phrases.collocations(_table(spark, tables, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable vector, in whole 64ths, on the 16 components of largest variance, each scaled to a variance of one."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = _table(spark, tables, "embeddings").where(finite)
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    made = whitening.whiten(vectors.select("vec_id", whole.alias("vector")))
+    entries = made.select("vec_id", "n", "deviation", F.posexplode("whitened").alias("at", "whitened"), "explained", "identity_error")
+    return entries.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.get("explained", "at").alias("explained"), "identity_error")
