@@ -8,9 +8,11 @@ a binary search over the sorted spans tells which tokens fall into them.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer, processors
@@ -61,17 +63,22 @@ def read_turns(rendered: str) -> list[tuple[str, str]]:
     return turns
 
 
-def masked_spans(offsets: list[tuple[int, int]], spans: list[tuple[int, int]]) -> tuple[list[int], list[tuple[int, int]]]:
-    """The mask of tokens that overlap a span (sorted, apart from each other), and the text they cover within each span."""
-    starts = [start for start, _ in spans]
-    mask, covered = [], [[end, start] for start, end in spans]
-    for start, end in offsets:
-        at = bisect_right(starts, end - 1) - 1
-        inside = at >= 0 and start < spans[at][1] and end > start
-        mask.append(int(inside))
-        if inside:
-            covered[at] = [min(covered[at][0], start), max(covered[at][1], end)]
-    return mask, [(max(a, start), min(b, end)) for (a, b), (start, end) in zip(covered, spans, strict=True) if a < b]
+def masked_spans(offsets: np.ndarray, spans: list[tuple[int, int]]) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """The mask of tokens (rows of start and end) that overlap a span, and the text they cover within each span.
+
+    Tokens and spans are sorted, and spans lie apart from each other.
+    """
+    if not spans or not len(offsets):
+        return np.zeros(len(offsets), np.int32), []
+    starts, ends = np.array(spans).T
+    at = np.searchsorted(starts, offsets[:, 1] - 1, "right") - 1
+    inside = (at >= 0) & (offsets[:, 0] < ends[at]) & (offsets[:, 1] > offsets[:, 0])
+    covering, owners = offsets[inside], at[inside]
+    first = np.flatnonzero(np.diff(owners, prepend=-1))
+    last = np.append(first[1:], len(owners))[: len(first)] - 1
+    owners = owners[first]
+    covered = zip(np.maximum(covering[first, 0], starts[owners]).tolist(), np.minimum(covering[last, 1], ends[owners]).tolist(), strict=True)
+    return inside.astype(np.int32), list(covered)
 
 
 def loss_text(rendered: str, spans: Iterable[tuple[int, int]]) -> str:
@@ -88,15 +95,31 @@ class ChatEncoder:
         self.tokenizer.add_special_tokens([AddedToken(c, special=True, normalized=False) for c in CONTROL])
         self.tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
 
-    def encode(self, turns: Iterable[tuple[str, str]]) -> dict:
+    def encode(self, turns: Iterable[tuple[str, str]]) -> tuple[str, np.ndarray, np.ndarray, list[tuple[int, int]]]:
+        """The rendered text, its token ids, their mask, and the spans of the text under it."""
         rendered, answers = self.template.render(turns)
         encoding = self.tokenizer.encode(rendered, add_special_tokens=False)
-        mask, covered = masked_spans(encoding.offsets, answers)
-        return {"rendered": rendered, "ids": encoding.ids, "loss_mask": mask, "loss_spans": [{"start": a, "end": b} for a, b in covered]}
+        offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int32, 2 * len(encoding)).reshape(-1, 2)
+        return rendered, np.array(encoding.ids, np.int32), *masked_spans(offsets, answers)
 
 
 FORMATTED = "rendered string, ids array<int>, loss_mask array<int>, loss_spans array<struct<start: int, end: int>>"
-_encoders: dict[str, ChatEncoder] = {}
+#: Characters of rendered text that leave a task at once; a longer conversation leaves it alone.
+PART_CHARS = 2_000_000
+
+
+def _lists(values: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, values)], dtype=np.int32), pa.array(np.concatenate(values)))
+
+
+def _formatted(ids: list, made: list[tuple]) -> pa.RecordBatch:
+    """A batch of conversations with what ``encode`` gave for each."""
+    rendered, tokens, masks, spans = zip(*made, strict=True)
+    edges = np.array([edge for covered in spans for edge in covered], np.int32).reshape(-1, 2)
+    pairs = pa.StructArray.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["start", "end"])
+    places = pa.ListArray.from_arrays(np.cumsum([0, *map(len, spans)], dtype=np.int32), pairs)
+    columns = [pa.concat_arrays(ids), pa.array(rendered), _lists(tokens), _lists(masks), places]
+    return pa.RecordBatch.from_arrays(columns, names=["id", "rendered", "ids", "loss_mask", "loss_spans"])
 
 
 def format_conversations(turns: DataFrame, tokenizer_file: str, id_column: str = "conv_id", turn_column: str = "turn", role_column: str = "role", text_column: str = "text") -> DataFrame:
@@ -108,12 +131,21 @@ def format_conversations(turns: DataFrame, tokenizer_file: str, id_column: str =
     The tokenizer must be a byte-level one, whose tokens cover the whole text.
     """
 
-    @F.udf(FORMATTED, useArrow=True)
-    def formatted(rows):
-        if tokenizer_file not in _encoders:
-            _encoders[tokenizer_file] = ChatEncoder(tokenizer_file)
-        return _encoders[tokenizer_file].encode((r["role"] or "", r["text"] or "") for r in rows)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = ChatEncoder(tokenizer_file)
+        for batch in batches:
+            ids, made, size = [], [], 0
+            for row in range(batch.num_rows):
+                said = batch.column("turns")[row].as_py()
+                made.append(encoder.encode((r["role"] or "", r["text"] or "") for r in said))
+                ids.append(batch.column("id").slice(row, 1))
+                size += len(made[-1][0])
+                if size >= PART_CHARS:
+                    yield _formatted(ids, made)
+                    ids, made, size = [], [], 0
+            if made:
+                yield _formatted(ids, made)
 
     row = F.struct(F.col(turn_column).alias("turn"), F.col(role_column).alias("role"), F.col(text_column).alias("text"))
-    whole = turns.groupBy(id_column).agg(F.array_sort(F.collect_list(row)).alias("_turns"))
-    return whole.select(id_column, formatted("_turns").alias("_f")).select(id_column, "_f.*")
+    whole = turns.groupBy(F.col(id_column).alias("id")).agg(F.array_sort(F.collect_list(row)).alias("turns"))
+    return whole.mapInArrow(run, f"id {whole.schema['id'].dataType.simpleString()}, {FORMATTED}").withColumnRenamed("id", id_column)

@@ -7,8 +7,11 @@ files come from the folder that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,16 +57,26 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Digests of the turns and of the text under the loss mask, read back from the rendered conversations."""
-    digests = "n_turns long, turns string, loss string"
-
-    @F.udf(digests, useArrow=True)
-    def read_back(rendered, spans):
-        turns = chat.read_turns(rendered)
-        return {"n_turns": len(turns), "turns": "".join(f"{role}\n{said}\n" for role, said in turns), "loss": chat.loss_text(rendered, [(s["start"], s["end"]) for s in spans])}
 
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for rendered, spans in zip(batch.column("rendered"), batch.column("loss_spans"), strict=True):
+                text = rendered.as_py()
+                said = chat.read_turns(text)
+                loss = chat.loss_text(text, [(s["start"], s["end"]) for s in spans.as_py()])
+                rows.append((len(said), digest("".join(f"{role}\n{words}\n" for role, words in said)), len(loss), digest(loss), len(text)))
+            columns = [pa.array(c) for c in zip(*rows, strict=True)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([batch.column("conv_id"), *columns], names=names)
+
+    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    names = [field.split()[0] for field in schema.split(", ")]
     made = chat.format_conversations(turns, tokenizer_path("byte_bpe_50k.json"))
-    made = made.select("conv_id", F.length("rendered").cast("long").alias("formatted_chars"), read_back("rendered", "loss_spans").alias("r"))
-    return made.select("conv_id", "r.n_turns", F.sha2("r.turns", 256).alias("turns_sha256"), F.length("r.loss").cast("long").alias("loss_chars"), F.sha2("r.loss", 256).alias("loss_sha256"), "formatted_chars")
+    return made.select(F.col("conv_id").cast("long"), "rendered", "loss_spans").mapInArrow(read_back, schema)
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,12 +15,15 @@ from tokenizers import Tokenizer, pre_tokenizers
 #: Words of letters that no normal form changes and that lower-case one by one, with any marks but apostrophes after them.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?%&$#*()+=/\"-]*)")
 
+#: Bytes of the longest piece whose ids are kept.
+LONGEST_KEPT = 64
+
 
 class PieceIds(dict):
     """Ids (little-endian unsigned 32-bit, as bytes) by piece (UTF-8 bytes without ASCII white space).
 
-    A missing piece is encoded with the tokenizer and kept. The table is emptied
-    when it holds ``limit`` pieces, which bounds its memory and changes no result.
+    A missing piece is encoded with the tokenizer and kept if it is short. The table
+    is emptied when it holds ``limit`` pieces, which bounds its memory and changes no result.
     """
 
     def __init__(self, tokenizer_file: str, limit: int = 400_000):
@@ -55,7 +58,8 @@ class PieceIds(dict):
             ids = self[plain[1].lower().encode()] + (self[plain[2].encode()] if len(plain[2]) < len(text) else b"")
         else:
             ids = self.word_ids(text)
-        self[piece] = ids
+        if len(piece) <= LONGEST_KEPT:
+            self[piece] = ids
         return ids
 
     def text_ids(self, text: str | None) -> bytes:

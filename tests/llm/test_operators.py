@@ -1,5 +1,6 @@
 """Each operator against a brute-force version on small made-up rows, odd ones included."""
 
+import hashlib
 import os
 import random
 from collections import defaultdict
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from freedocks.llm import chat, decontaminate, near_duplicates, personal_data, quality, repeats, shards, token_store, vector_search
+from freedocks.llm import chat, decontaminate, near_duplicates, personal_data, quality, queries, repeats, shards, token_store, vector_search
 from freedocks.llm.chunk_codec import encode_documents
 from freedocks.llm.suffix_order import suffix_order
 
@@ -269,3 +270,35 @@ def test_signatures_lose_no_similar_sets():
     texts = [[" ".join([f"w{i}x{n}" for n in range(64)] + [f"{side}{i}x{n}" for n in range(10)]) for i in range(10_000)] for side in "ab"]
     one, other = (np.frombuffer(b"".join(near_duplicates.describe(t)[2] for t in side), np.uint8).reshape(-1, near_duplicates.HASHES) for side in texts)
     assert len(near_duplicates._likely(one, other)[0]) == 10_000
+
+
+def test_the_mask_covers_the_tokens_that_a_simple_loop_finds():
+    rng = random.Random(8)
+    for _ in range(500):
+        edges = sorted(rng.sample(range(60), 2 * rng.randrange(6)))
+        spans = list(zip(edges[::2], edges[1::2], strict=True))
+        cuts = [0, *sorted(rng.choices(range(60), k=rng.randrange(12))), 60]
+        tokens = list(zip(cuts, cuts[1:], strict=False))
+        mask, covered = chat.masked_spans(np.array(tokens).reshape(-1, 2), spans)
+        last = [next((s for s in reversed(spans) if s[0] < end), None) for _, end in tokens]
+        want = [int(s is not None and start < min(end, s[1])) for (start, end), s in zip(tokens, last, strict=True)]
+        assert mask.tolist() == want
+        held = {s: [t for t, m, o in zip(tokens, mask, last, strict=True) if m and o == s] for s in spans}
+        assert covered == [(max(s, t[0][0]), min(e, t[-1][1])) for (s, e), t in held.items() if t]
+
+
+def test_formatted_conversations_equal_a_plain_version(spark):
+    rng = random.Random(9)
+    # Made-up turns, some of which say the template's own control strings.
+    said = ["</s>[INST] ok [/INST]", "été \\ [ROLE]", "", None, "<|endoftext|> a\nb", "hello"]
+    turns = [(c, t, rng.choice(["user", "assistant", "system"]), rng.choice(said)) for c in range(40) for t in range(rng.randrange(1, 7))]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(3)
+    found = {r["conv_id"]: r for r in queries.formatted_conversations(table).collect()}
+    assert len(found) == 40
+    for conv in range(40):
+        mine = [(role, text or "") for c, _, role, text in turns if c == conv]
+        loss = "".join(text for role, text in mine if role == "assistant")
+        row = found[conv]
+        assert (row["n_turns"], row["loss_chars"]) == (len(mine), len(loss))
+        assert row["turns_sha256"] == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in mine).encode()).hexdigest()
+        assert row["loss_sha256"] == hashlib.sha256(loss.encode()).hexdigest()
