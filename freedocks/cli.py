@@ -6,6 +6,7 @@
     python -m freedocks.cli usage_series <input> <output>
     python -m freedocks.cli usage_sheet_upsert <input> <sheet_root> [--seed <sheet.parquet|sheet.csv>]
     python -m freedocks.cli land_lines <csv files> <line_table.parquet>
+    python -m freedocks.cli merge_deliveries <line_table.parquet> <readings_root>
     python -m freedocks.cli status_ingest <landing> <output_root> [--continuous]
     python -m freedocks.cli first_reading_stream <landing> <output_root> [--continuous]
 
@@ -13,7 +14,8 @@
 CSV status files (a file, a folder of year folders, or a glob). The output path
 must not exist, except for ``usage_sheet_upsert``, whose output is a versioned
 sheet folder that gains a version per run (``--seed`` loads the hand-kept
-sheet as its first version), and for the two streaming jobs, which read
+sheet as its first version), for ``merge_deliveries``, which replaces whole
+months of the readings it finds there, and for the two streaming jobs, which read
 line-table files landing below ``<landing>`` and keep their outputs and
 checkpoints under ``<output_root>`` across runs: each run processes what has
 landed and stops, or with ``--continuous`` keeps running. The job's wall time
@@ -32,13 +34,13 @@ from pyspark.sql import functions as F
 
 from freedocks.functions import period_of_file
 from freedocks.operators.selection import LINE_ORDER
-from freedocks.plans import availability, usage
+from freedocks.plans import availability, redelivery, usage
 from freedocks.session import build_session, shared_dir
 from freedocks.sinks.reports import sink_month_report, sink_station_report, sink_station_reports_by_month
 from freedocks.sinks.sheet import current_sheet_version, read_sheet, write_sheet_version
 from freedocks.sources.csv_files import CSV_ORDER, scan_monthly_files, scan_status_csv
 from freedocks.sources.landing import land_status_lines
-from freedocks.sources.lines import STATUS_SUFFIX, read_line_table, status_fields
+from freedocks.sources.lines import STATUS_SUFFIX, only_status_files, read_line_table, status_fields
 from freedocks.sources.results import as_sheet, scan_results
 from freedocks.streaming.first_readings import start_first_reading_stream
 from freedocks.streaming.ingest import start_status_ingest
@@ -133,6 +135,11 @@ def land_lines(spark: SparkSession, src: str, out: str, on_error: str) -> None:
     land_status_lines(spark, src, suffix=STATUS_SUFFIX).write.mode("errorifexists").parquet(out)
 
 
+def merge_deliveries(spark: SparkSession, src: str, out: str, on_error: str) -> None:
+    """Merge a line table of status files into the readings kept by month at ``out``."""
+    redelivery.merge_deliveries(only_status_files(read_line_table(spark, src)), out)
+
+
 STREAMS = {"status_ingest": status_ingest, "first_reading_stream": first_reading_stream}
 
 JOBS = {
@@ -142,6 +149,7 @@ JOBS = {
     "usage_series": usage_series,
     "usage_sheet_upsert": usage_sheet_upsert,
     "land_lines": land_lines,
+    "merge_deliveries": merge_deliveries,
 }
 
 

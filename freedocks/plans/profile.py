@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from freedocks.functions import line_field, strict_int, year_of_file
 from freedocks.operators.cleaning import KEY_FIELDS, all_strict
-
-# Position of a reading's time in a status line, in Unix seconds of ten digits.
-LAST_REPORTED = 5
-SECONDS_PATTERN = r"\A[0-9]{10}\z"
+from freedocks.operators.succession import LAST_REPORTED, SECONDS_PATTERN
 
 
 def local_time(seconds: str, zone: str) -> Column:

@@ -31,7 +31,7 @@ from freedocks.operators.aggregation import month_summary
 from freedocks.operators.cleaning import filter_valid, parse_errors
 from freedocks.operators.ordering import with_position
 from freedocks.operators.trends import usage_series
-from freedocks.plans import availability, capacity, profile, usage
+from freedocks.plans import availability, capacity, movements, profile, quantiles, redelivery, usage
 from freedocks.plans.ingest import typed_readings
 from freedocks.session import new_work_path
 from freedocks.sinks.reports import sink_month_report, sink_station_report
@@ -685,3 +685,42 @@ def station_capacity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_dock_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Network free-dock percentage by local hour of day, on workdays and weekends, for each year."""
     return profile.hourly_dock_profile(status_fields(status_lines(spark, tables_dir), with_line=True))
+
+
+def redelivery_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the deliveries into readings kept by month, re-delivered files in place of those they deliver again.
+
+    Files without data lines are listed beside the readings, in ``files-without-data``.
+    """
+    root = new_work_path(spark, "readings")
+    redelivered = read_line_table(spark, table_path(tables_dir, REDELIVERED_TABLE))
+    for lines in (status_lines(spark, tables_dir), redelivered):
+        redelivery.merge_deliveries(lines, root)
+    redelivery.files_without_data(redelivered).write.parquet(os.path.join(root, "files-without-data"))
+    return redelivery.merged_readings(spark, root)
+
+
+# --- successive readings and usual shares -------------------------------------------------
+
+
+def monthly_bike_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes taken from and returned to stations each month, from the changes between their readings."""
+    return movements.monthly_bike_movements(status_fields(status_lines(spark, tables_dir), with_line=True))
+
+
+def station_empty_full_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spells in which a station had no bikes or no free docks."""
+    return movements.empty_full_spells(status_fields(status_lines(spark, tables_dir), with_line=True))
+
+
+def network_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes and free docks of the whole network at every full hour of each year."""
+    info = read_line_table(spark, table_path(tables_dir, INFO_TABLE))
+    return movements.network_by_hour(status_fields(status_lines(spark, tables_dir), with_line=True), info)
+
+
+def dock_share_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How full each station usually gets, per month and year, from summaries kept by month."""
+    root = new_work_path(spark, "share-summaries")
+    quantiles.renew_summaries(status_fields(status_lines(spark, tables_dir)), root)
+    return quantiles.share_quantiles(quantiles.kept_summaries(spark, root))
