@@ -29,8 +29,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def documents_without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents with benchmark passages cut out of their texts."""
-    found = decontaminate.find_benchmark_text(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return with_length(decontaminate.remove_benchmark_text(found)).select(docs.columns)
+    cut = decontaminate.find_benchmark_text(docs, spark.read.parquet(f"{tables}/benchmark.parquet"), cut=True)
+    return with_length(cut).select(docs.columns)
 
 
 def documents_without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -134,51 +134,6 @@ def automata(items: DataFrame, id_column: str, text_column: str, window: int, mo
         yield ItemAutomaton(held, window)
 
 
-def find_benchmark_text(
-    docs: DataFrame, items: DataFrame, window: int = WINDOW, text_column: str = "text", item_id: str = "item_id", item_text: str = "text", most_words: int = AUTOMATON_WORDS
-) -> DataFrame:
-    """``docs`` with ``n_words``, ``benchmark_spans`` (merged word spans, end exclusive) and ``benchmark_items`` (sorted distinct ids as text).
-
-    Null and empty texts have no words and no spans. Items without words match
-    nothing, a repeated item counts once, and one without an id is listed as an
-    empty string. However many items there are, each automaton is bounded;
-    documents pass through one after another.
-    """
-    context = docs.sparkSession.sparkContext
-    found = docs.withColumns({"benchmark_spans": F.expr("cast(array() as array<struct<start: int, end: int>>)"), "benchmark_items": F.expr("cast(array() as array<string>)")})
-    added = "n_words long, _spans array<struct<start: int, end: int>>, _items array<string>"
-
-    def matcher(automaton):
-        def prepare():
-            def values(texts):
-                for text in texts:
-                    words = words_of(text)
-                    spans, names = automaton.value.matches(words) if automaton else ([], ())
-                    yield len(words), [{"start": a, "end": b} for a, b in spans], sorted(names)
-
-            return values
-
-        return prepare
-
-    shared = [context.broadcast(a) for a in automata(items, item_id, item_text, window, most_words)]
-    for automaton in shared or [None]:
-        found = map_texts(found, text_column, added, matcher(automaton)).withColumns(
-            {"benchmark_spans": F.concat("benchmark_spans", "_spans"), "benchmark_items": F.array_sort(F.array_union("benchmark_items", "_items"))}
-        )
-    return found.drop("_spans", "_items").withColumn("benchmark_spans", merged_spans("benchmark_spans"))
-
-
-def merged_spans(column: str):
-    """Overlapping and touching spans of a column joined, in order."""
-    none = "cast(array() as array<struct<start: int, end: int>>)"
-    return F.expr(
-        f"""aggregate(array_sort({column}), {none}, (done, x) ->
-            if(size(done) > 0 and element_at(done, -1).end >= x.start,
-               concat(slice(done, 1, size(done) - 1), array(struct(element_at(done, -1).start as start, greatest(element_at(done, -1).end, x.end) as end))),
-               concat(done, array(x))))"""
-    )
-
-
 def without_spans(text: str | None, spans: Iterable[tuple[int, int]]) -> str | None:
     """The text without the words of the spans and what stands between them."""
     if text is None or not spans:
@@ -193,7 +148,43 @@ def without_spans(text: str | None, spans: Iterable[tuple[int, int]]) -> str | N
     return b"".join([*kept, data[at:]]).decode()
 
 
-def remove_benchmark_text(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``docs`` from ``find_benchmark_text`` with the words of their spans cut out of the text."""
-    cut = F.udf(lambda text, spans: without_spans(text, [(s["start"], s["end"]) for s in spans or ()]), "string", useArrow=True)
-    return docs.withColumn(text_column, cut(text_column, "benchmark_spans"))
+def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Overlapping and touching spans joined, in order."""
+    done: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if done and done[-1][1] >= start:
+            start, end = done[-1][0], max(end, done.pop()[1])
+        done.append((start, end))
+    return done
+
+
+def find_benchmark_text(
+    docs: DataFrame, items: DataFrame, window: int = WINDOW, text_column: str = "text", item_id: str = "item_id", item_text: str = "text", most_words: int = AUTOMATON_WORDS, cut: bool = False
+) -> DataFrame:
+    """``docs`` with ``n_words``, ``benchmark_spans`` (merged word spans, end exclusive) and ``benchmark_items`` (sorted distinct ids as text).
+
+    With ``cut``, the words of the spans and what stands between them are gone from
+    the text; the spans still tell where they were. Null and empty texts have no
+    words and no spans. Items without words match nothing, a repeated item counts
+    once, and one without an id is listed as an empty string. Columns with the
+    names of the added ones are replaced.
+    """
+    context = docs.sparkSession.sparkContext
+    shared = [context.broadcast(a) for a in automata(items, item_id, item_text, window, most_words)]
+
+    def prepare():
+        def values(texts):
+            for text in texts:
+                words, spans, names = words_of(text), [], set()
+                for automaton in shared:
+                    more, found = automaton.value.matches(words)
+                    spans += more
+                    names |= found
+                spans = merged(spans)
+                row = len(words), [{"start": a, "end": b} for a, b in spans], sorted(names)
+                yield (*row, without_spans(text, spans)) if cut else row
+
+        return values
+
+    added = "n_words long, benchmark_spans array<struct<start: int, end: int>>, benchmark_items array<string>"
+    return map_texts(docs, text_column, added + f", `{text_column}` string" * cut, prepare)

@@ -3,9 +3,9 @@
 Every document follows a few random paths: at each node of a tree, the node
 itself chooses which of the document's minwise hashes decide the branch, so
 similar documents keep meeting. Documents are first compared with one other of
-each node. Nodes that then still hold different components are compared
-exhaustively where few documents stand apart, and branch again where many do,
-into enough children that similar documents still meet at any depth.
+each node. Nodes that then still hold different components branch again where
+that saves comparisons, into enough children that similar documents still meet
+at any depth, and are compared exhaustively otherwise.
 Independent trees bring the chance of missing a pair at the threshold below one
 in a million. What the hashes suggest is confirmed on the full shingle sets.
 """
@@ -25,10 +25,8 @@ from freedocks.llm.text_map import map_texts
 
 #: Words in a shingle, and the percentage of shingles that linked documents share at least.
 SHINGLE, PERCENT = 5, 75
-#: Minwise hashes of a document, independent trees, and documents of a node that are compared with all its others.
+#: Minwise hashes of a document, independent trees, and documents that are compared with all others of their node at once.
 HASHES, TREES, LEAF = 128, 12, 1024
-#: Rounds in which every document is compared with one other of each of its nodes.
-STARS = 3
 #: Share of equal hashes from which a pair's samples are compared, over 5 standard deviations below the threshold.
 LIKELY = 0.53
 #: Shingles that a document's sample holds at most about; smaller sets are sampled whole.
@@ -164,35 +162,38 @@ def compare_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs within each node whose rows have different roots.
+    """Likely pairs within each group whose rows have different roots.
 
-    Rows come sorted by node, the at most LEAF rows marked ``asked`` first; those
-    are compared with all rows of the node.
+    Rows come sorted by group, those marked ``asking`` first; they are compared
+    with the others of the group. Two rows that both ask somewhere meet twice and
+    are compared once.
     """
     held = None
     for batch in batches:
-        columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("node", "id", "root", "asked", "n_shingles", "sample")] + [_signatures(batch.column("signature"))]
+        columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("part", "id", "root", "asking", "asks", "n_shingles", "sample")] + [_signatures(batch.column("signature"))]
         new = 0 if held is None else len(held[0])
-        nodes, ids, roots, asked, sizes, samples, signatures = [np.concatenate(c) for c in zip(held, columns, strict=True)] if held else columns
-        starts = np.searchsorted(nodes, nodes)
-        rows = np.arange(len(nodes))
-        for rank in range(LEAF):
-            other = starts + rank
-            met = np.flatnonzero((other < rows) & (rows >= new))
+        parts, ids, roots, asking, asks, sizes, samples, signatures = held = [np.concatenate(c) for c in zip(held, columns, strict=True)] if held else columns
+        starts = np.searchsorted(parts, parts)
+        answering = np.flatnonzero(~asking & (np.arange(len(parts)) >= new))
+        rank = 0
+        while len(answering):
+            other = starts[answering] + rank
+            going = asking[other]
+            answering, other, rank = answering[going], other[going], rank + 1
+            fit = (roots[other] != roots[answering]) & (~asks[answering] | (ids[other] < ids[answering]))
+            met, other = answering[fit], other[fit]
             if not len(met):
-                break
-            met = met[asked[other[met]] & (roots[other[met]] != roots[met])]
-            if len(met):
-                likely, agree = _likely(signatures[met], signatures[other[met]])
-                if not len(likely):
-                    continue
-                met = met[likely]
-                groups = np.split(met, np.flatnonzero(np.diff(other[met])) + 1)
-                keep = np.concatenate([alike(samples[other[g[0]]], sizes[other[g[0]]], samples[g].tolist(), sizes[g]) for g in groups])
-                a, b = ids[other[met[keep]]], ids[met[keep]]
-                yield _longs(np.minimum(a, b), np.maximum(a, b), agree[keep])
-        last = int(starts[-1]) if len(nodes) else 0
-        held = [c[last:][asked[last:]] for c in (nodes, ids, roots, asked, sizes, samples, signatures)]
+                continue
+            likely, agree = _likely(signatures[met], signatures[other])
+            if not len(likely):
+                continue
+            met, other = met[likely], other[likely]
+            groups = np.split(np.arange(len(met)), np.flatnonzero(np.diff(other)) + 1)
+            keep = np.concatenate([alike(samples[other[g[0]]], sizes[other[g[0]]], samples[met[g]].tolist(), sizes[met[g]]) for g in groups])
+            first, second = ids[other[keep]], ids[met[keep]]
+            yield _longs(np.minimum(first, second), np.maximum(first, second), agree[keep])
+        last = int(starts[-1]) if len(parts) else 0
+        held = [c[last:][asking[last:]] for c in held]
 
 
 def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,53 +204,80 @@ def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         rows, nodes = branches(batch.column("node").to_numpy().view(np.uint64), _signatures(batch.column("signature")), 2)
-        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)), batch.column("root").take(pa.array(rows)), pa.array(nodes.view(np.int64))], names=["id", "root", "node"])
+        columns = [batch.column(c).take(pa.array(rows)) for c in ("id", "root", "node")]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(nodes.view(np.int64))], names=["id", "root", "parent", "node"])
 
 
 PAIRS = "a long, b long, agree long"
 
 
-def star_pairs(members: DataFrame, signatures: DataFrame, samples: DataFrame, turn: int) -> DataFrame:
-    """The likely pairs of each document and one of another root in each of its nodes, which differs by ``turn``."""
-    centre = F.min_by(F.struct("id", "root"), F.xxhash64("id", F.lit(turn)) if turn else F.col("id"))
-    centres = members.groupBy("node").agg(centre.alias("centre"), (F.min("root") != F.max("root")).alias("mixed")).where("mixed")
-    pairs = members.join(centres, "node").where("root != centre.root")
-    pairs = pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
+def star_pairs(members: DataFrame, signatures: DataFrame, samples: DataFrame) -> DataFrame:
+    """The likely pairs of each document and the one with the smallest id in each of its nodes."""
+    centres = members.groupBy("node").agg(F.min("id").alias("a"))
+    pairs = members.join(centres, "node").where("id != a").select("a", F.col("id").alias("b")).distinct()
     left, right = (signatures.select(F.col("id").alias(c), F.col("signature").alias(f"signature_{c}")) for c in "ab")
     likely = pairs.join(left, "a").join(right, "b").select("a", "b", "signature_a", "signature_b").mapInArrow(compare_stars, PAIRS)
     left, right = (samples.select(F.col("id").alias(c), F.col("n_shingles").alias(f"n_shingles_{c}"), F.col("sample").alias(f"sample_{c}")) for c in "ab")
     return stored(likely, "likely-pairs").join(right, "b").join(left, "a").mapInArrow(compare_samples, PAIRS)
 
 
+def compared(members: DataFrame, sizes: DataFrame, signatures: DataFrame, samples: DataFrame) -> DataFrame:
+    """The likely pairs of different roots among all members of the nodes in ``sizes``.
+
+    In each node, the documents outside its most frequent root ask all others. Blocks
+    of asking documents meet pieces of the node, each in a task's reach, however large it is.
+    """
+    met = members.join(sizes, "node").withColumn("asks", F.col("root") != F.col("main"))
+    blocks, pieces = (F.ceil(n / size).cast("int") for n, size in ((F.col("all") - F.col("most"), LEAF), (F.col("all"), 4 * LEAF)))
+    block, piece = F.pmod(F.xxhash64("id", F.lit(1)), blocks), F.pmod(F.xxhash64("id"), pieces)
+
+    def numbers(n):
+        return F.sequence(F.lit(0).cast("long"), n - F.lit(1).cast("long"))
+
+    asking = F.when(F.col("asks"), F.transform(numbers(pieces), lambda p: F.struct(F.lit(True).alias("asking"), F.xxhash64("node", block, p).alias("part"))))
+    answering = F.transform(numbers(blocks), lambda b: F.struct(F.lit(False).alias("asking"), F.xxhash64("node", b, piece).alias("part")))
+    parts = met.select("id", "root", "asks", F.inline(F.concat(F.coalesce(asking, F.array().cast("array<struct<asking: boolean, part: bigint>>")), answering)))
+    rows = parts.join(signatures.join(samples, "id"), "id")
+    return rows.repartition("part").sortWithinPartitions("part", F.desc("asking"), "id").mapInArrow(compare_nodes, PAIRS).select("a", "b").distinct()
+
+
+def node_sizes(members: DataFrame, *keys: str) -> DataFrame:
+    """The documents of each node with more than one root, in all and of its most frequent root ``main``, and the comparisons that they take."""
+    counts = members.groupBy("node", "root", *keys).agg(F.count("*").alias("n"))
+    sizes = counts.groupBy("node", *keys).agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.max_by("root", "n").alias("main"))
+    return sizes.where("all > most").withColumn("cost", F.col("all").cast("double") * (F.col("all") - F.col("most")))
+
+
 def crossing_pairs(members: DataFrame, signatures: DataFrame, samples: DataFrame) -> DataFrame:
     """The likely pairs of different roots that meet in a node of ``members`` (id, root, node).
 
-    Where all but LEAF documents of a node have one root, or it has no more than
-    that, the others are compared with everyone, in parts if it is large. Any
-    other node branches, until no such node is left.
+    A node branches if more than LEAF documents stand outside its most frequent root
+    and its children take fewer comparisons than it does itself; any other node is
+    compared exhaustively. So this never takes more comparisons than the first nodes would.
     """
     found = None
+    sizes = stored(node_sizes(members), "nodes")
     while True:
-        counts = members.groupBy("node", "root").agg(F.count("*").alias("n"))
-        sizes = counts.groupBy("node").agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.max_by("root", "n").alias("main"), F.count("*").alias("roots"))
-        met = stored(members.join(sizes.where("roots > 1"), "node").join(signatures, "id"), "nodes")
-        asked = F.col("root") != F.col("main")
-        ready = met.where(F.col("all") - F.col("most") <= LEAF).withColumn("asked", asked)
-        pieces = F.ceil(F.col("all") / 4096).cast("int")
-        piece = F.when(F.col("asked"), F.sequence(F.lit(1), pieces)).otherwise(F.array((F.pmod("id", pieces) + 1).cast("int")))
-        ready = ready.withColumn("piece", F.explode(piece)).select(F.xxhash64("node", "piece").alias("node"), "id", "root", "asked", "signature")
-        pairs = ready.join(samples, "id").repartition("node").sortWithinPartitions("node", F.desc("asked"), "id").mapInArrow(compare_nodes, PAIRS).distinct()
-        pairs = stored(pairs, "candidate-pairs")
+        large = sizes.where(F.col("all") - F.col("most") > LEAF)
+        ready, children = sizes, None
+        if not large.isEmpty():
+            rows = members.join(large.select("node"), "node").join(signatures, "id").select("id", "root", "node", "signature")
+            children = stored(rows.mapInArrow(go_on, "id long, root long, parent long, node long").distinct(), "branches")
+            smaller = stored(node_sizes(children, "parent"), "nodes")
+            costs = smaller.groupBy(F.col("parent").alias("node")).agg(F.sum("cost").alias("_cost"))
+            branched = stored(large.join(costs, "node", "left").where("coalesce(_cost, 0) < cost").select("node"), "branched-nodes")
+            ready = sizes.join(branched, "node", "left_anti")
+        pairs = stored(compared(members, ready.drop("cost"), signatures, samples), "candidate-pairs")
         found = pairs if found is None else found.unionAll(pairs)
-        large = met.where(F.col("all") - F.col("most") > LEAF)
-        if large.isEmpty():
+        if children is None or branched.isEmpty():
             return found.distinct()
-        members = stored(large.select("id", "root", "node", "signature").mapInArrow(go_on, "id long, root long, node long").distinct(), "branches")
+        members = stored(children.join(branched.withColumnRenamed("node", "parent"), "parent", "left_semi").select("id", "root", "node").distinct(), "members")
+        sizes = stored(node_sizes(members), "nodes")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are as similar as PERCENT asks."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
     texts = stored(texts.join(involved, "id").dropDuplicates(["id"]), "candidate-texts")
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
 
@@ -285,13 +313,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = stored(sets.select("id", F.explode("nodes").alias("node")), "nodes")
 
     # Most links are found with one document of each node; after that only pairs that would join components matter.
-    links = roots = None
-    rooted = members.withColumn("root", F.col("id"))
-    for turn in range(STARS):
-        new = confirmed(stored(star_pairs(rooted, signatures, samples, turn).select("a", "b"), "candidate-pairs"), docs)
-        links = stored(new if links is None else links.unionAll(new), "links")
-        roots = components(links)
-        rooted = members.join(roots.select(F.col("a").alias("id"), F.col("b").alias("root")), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    links = stored(confirmed(stored(star_pairs(members, signatures, samples).select("a", "b"), "candidate-pairs"), docs), "links")
+    roots = components(links)
+    rooted = members.join(roots.select(F.col("a").alias("id"), F.col("b").alias("root")), "id", "left").withColumn("root", F.coalesce("root", "id"))
     rest = stored(crossing_pairs(rooted, signatures, samples).select("a", "b"), "candidate-pairs")
     if not rest.isEmpty():
         roots = components(links.unionAll(confirmed(rest, docs)))

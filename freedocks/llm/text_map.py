@@ -44,5 +44,7 @@ def map_texts(docs: DataFrame, text_column: str, added: str, prepare: Callable[[
                 columns = zip(*values_of(part.column(text_column).to_pylist()), strict=True)
                 arrays = [pa.array(values, kind) for values, kind in zip(columns, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + arrays, names=kept + new.names)
+        # Workers live on after the task; what Arrow has freed goes back to the system.
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, StructType([docs.schema[c] for c in kept] + new.fields))

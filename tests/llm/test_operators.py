@@ -125,8 +125,9 @@ def test_benchmark_windows_are_found_and_cut(spark, docs, texts):
             windows[tuple(words[i : i + size])].add(str(name))
     table = spark.createDataFrame(items, "item_id long, text string")
     for most_words in (decontaminate.AUTOMATON_WORDS, 5):
-        found = decontaminate.find_benchmark_text(docs, table, most_words=most_words)
-        for row in decontaminate.remove_benchmark_text(found.withColumn("whole", found["text"])).collect():
+        found = decontaminate.find_benchmark_text(docs, table, most_words=most_words).withColumnRenamed("text", "whole")
+        cut = decontaminate.find_benchmark_text(docs, table, most_words=most_words, cut=True).select("doc_id", "text")
+        for row in found.join(cut, "doc_id").collect():
             words, hit, names = decontaminate.words_of(row["whole"]), set(), set()
             for size in {len(w) for w in windows}:
                 for i in range(len(words) - size + 1):
@@ -302,3 +303,30 @@ def test_formatted_conversations_equal_a_plain_version(spark):
         assert (row["n_turns"], row["loss_chars"]) == (len(mine), len(loss))
         assert row["turns_sha256"] == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in mine).encode()).hexdigest()
         assert row["loss_sha256"] == hashlib.sha256(loss.encode()).hexdigest()
+
+
+def test_a_word_beside_an_address_is_found_and_others_stay(spark):
+    # Made-up people and addresses: every document has words of its own, one of which is the name beside the address.
+    rng = random.Random(4)
+    def prose(n): return " ".join("".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(n))
+    names = ["".join(rng.choices("qrstuvwxyz", k=9)) for _ in range(40)]
+    texts = [f"{prose(20)} the plain {n} {n[::2]}@example.org {prose(20)}" for n in names] + [f"{prose(40)} the plain" for _ in range(960)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
+    found = {r["doc_id"]: {texts[r["doc_id"]][s["start"] : s["end"]] for s in r["spans"] if s["kind"] == "term"} for r in personal_data.find_personal_data(docs).collect()}
+    assert sum(n in found[i] for i, n in enumerate(names)) >= 38
+    assert sum(map(len, found.values())) <= 2 * len(names)
+    assert personal_data.redact_personal_data(docs).where("text like '%@example%'").count() == 0
+
+
+def test_documents_of_one_template_are_compared_within_bounds(spark, monkeypatch):
+    # 1,200 documents share about 60 % of their shingles; every hundredth has a copy with one word changed.
+    rng = random.Random(6)
+    def words(n): return ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    template = words(150)
+    texts = [template + words(50) for _ in range(1200)]
+    planted = {1200 + i: 100 * i for i in range(12)}
+    texts += [[*texts[i][:190], "changed", *texts[i][191:]] for i in planted.values()]
+    monkeypatch.setattr(near_duplicates, "LEAF", 64)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(8)
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {i: planted.get(i, i) for i in range(len(texts))}
