@@ -29,6 +29,8 @@ WINDOW, GRAM = 50, 20
 BLOCK_BYTES, CROWDED = 12_000_000, 1_000
 #: Bytes of text whose anchors are found at once, and bytes of readings in one suffix array (those of an anchor stay together); short ones fit the processor's caches.
 PART_BYTES, ARRAY_BYTES = 2_000_000, 4_000
+#: Bytes by which the places tried for a shared window lie apart; it divides WINDOW - GRAM.
+STEP = 5
 
 _BYTES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
 _FACTOR = 0x9E3779B97F4A7C15
@@ -211,15 +213,25 @@ def agreeing_windows(readings: list[bytes], ids: list[int]) -> list[int]:
     return masks
 
 
-def comparable(readings: dict[bytes, int]) -> list[bytes]:
-    """The readings (with the gram's place in each) that may share a window with another.
+def comparable(readings: dict[bytes, int]) -> dict[bytes, tuple[int, int]]:
+    """For each reading (with the gram's place in it) that may share a window with another, the part in which it may.
 
-    A shared window reaches half of its other bytes beyond the gram on one side at least.
+    A shared window reaches over the gram by some bytes before it and the rest
+    after it; other readings must have the same bytes there, to within STEP.
     """
-    reach = (WINDOW - GRAM) // 2
-    sides = [(reading[max(0, at - reach) : at], reading[at + GRAM : at + GRAM + reach]) for reading, at in readings.items()]
-    before, after = Counter(a for a, _ in sides), Counter(b for _, b in sides)
-    return [r for r, (a, b) in zip(readings, sides, strict=True) if len(a) == reach and before[a] > 1 or len(b) == reach and after[b] > 1]
+    reach = WINDOW - GRAM
+    sides = {}
+    for reading, at in readings.items():
+        after = len(reading) - at - GRAM
+        fitting = (k for k in range(0, reach, STEP) if at >= k and after >= reach - STEP - k)
+        sides[reading] = [(k, reading[at - k : at], reading[at + GRAM : at + WINDOW - STEP - k]) for k in fitting]
+    seen = Counter(side for own in sides.values() for side in own)
+    parts = {}
+    for reading, own in sides.items():
+        if agreed := [k for k, *side in own if seen[(k, *side)] > 1]:
+            at = readings[reading]
+            parts[reading] = max(0, at - agreed[-1] - STEP), at + WINDOW - agreed[0]
+    return parts
 
 
 def settled(table: pa.Table) -> pa.Table:
@@ -238,15 +250,15 @@ def settled(table: pa.Table) -> pa.Table:
             own.append((key, reading, holder))
         entries.append(own)
     partly: dict[tuple[int, bytes], int] = {}
-    batch: list[tuple[int, bytes, int]] = []
+    batch: list[tuple[int, bytes, int, bytes]] = []
     size = 0
     contested = [(key, comparable({reading: grams[reading] for reading in holders})) for key, holders in of_key.items() if len(holders) > 1]
     for at, (key, readings) in enumerate(contested, 1):
-        batch += [(key, reading, of_key[key][reading]) for reading in readings]
-        size += sum(map(len, readings))
+        batch += [(key, reading, start, reading[start:end]) for reading, (start, end) in readings.items()]
+        size += sum(end - start for start, end in readings.values())
         if batch and (size > ARRAY_BYTES or at == len(contested)):
-            masks = agreeing_windows([r for _, r, _ in batch], [h for _, _, h in batch])
-            partly.update({(k, r): mask for (k, r, _), mask in zip(batch, masks, strict=True)})
+            masks = agreeing_windows([part for *_, part in batch], [of_key[k][r] for k, r, *_ in batch])
+            partly.update({(k, r): mask << start for (k, r, start, _), mask in zip(batch, masks, strict=True)})
             batch, size = [], 0
     rows = []
     for block, bucket, own in zip(table.column("block").to_pylist(), table.column("bucket").to_pylist(), entries, strict=True):

@@ -330,3 +330,21 @@ def test_documents_of_one_template_are_compared_within_bounds(spark, monkeypatch
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(8)
     found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()}
     assert found == {i: planted.get(i, i) for i in range(len(texts))}
+
+
+def test_parts_of_readings_hold_every_shared_window():
+    rng = random.Random(2)
+    gram = b"a gram of 20 bytes.."
+    for _ in range(300):
+        # Readings of one gram with few different bytes around it.
+        readings = {}
+        for _ in range(6):
+            before, after = (bytes(rng.choices(b"xy", [9, 1], k=rng.randrange(31))) for _ in range(2))
+            if len(before) + len(after) >= 30:
+                readings[before + gram + after] = len(before)
+        parts = repeats.comparable(readings)
+        windows = [(r, i, r[i : i + 50]) for r, at in readings.items() for i in range(max(0, at - 30), min(at, len(r) - 50) + 1)]
+        for reading, start, window in windows:
+            if any(window == other and reading != r for r, _, other in windows):
+                low, high = parts[reading]
+                assert low <= start and start + 50 <= high
