@@ -67,7 +67,12 @@ def month_dock_report(spark: SparkSession, src: str, out: str, on_error: str, po
     if pooled:
         sink_month_report(availability.network_dock_pct(fields, on_error=on_error, order_by=order), out, period_col=None)
         return
-    sink_month_report(availability.month_dock_table(fields, on_error=on_error, order_by=order), out)
+    table = availability.month_dock_table(fields, on_error=on_error, order_by=order)
+    if not parquet:
+        # A file that holds only its header has no row in a CSV scan, but its month gets a report too.
+        months = sorted({(os.path.basename(name)[:7],) for name in fields.inputFiles()})
+        table = spark.createDataFrame(months, "period STRING").join(table, "period", "left")
+    sink_month_report(table, out)
 
 
 def station_dock_report(spark: SparkSession, src: str, out: str, on_error: str) -> None:
@@ -113,6 +118,9 @@ def status_ingest(spark: SparkSession, landing: str, out: str, continuous: bool
         os.path.join(out, "_checkpoints"),
         available_now=not continuous,
     )
+    if continuous:
+        # Returns or fails as soon as either stream does, so that a failure of one never goes unnoticed.
+        spark.streams.awaitAnyTermination()
     for query in queries:
         query.awaitTermination()
 

@@ -138,3 +138,24 @@ def test_a_seed_is_loaded_only_into_a_new_sheet(spark, scratch):
         line_table(spark, {f"d/{name}_STATIONS.csv": lines}).write.parquet(path)
         cli.usage_sheet_upsert(spark, path, sheet, "fail", seed=seed)
     assert {r.ano_mes for r in read_sheet(spark, sheet).collect()} == {"2018_01", "2019_01", "2020_01"}
+
+
+def test_a_month_whose_file_holds_only_a_header_gets_a_report(spark, scratch):
+    src = os.path.join(scratch, "in")
+    write_file(src, "2019/2019_01_STATIONS.csv", A)
+    write_file(src, "2019/2019_03_STATIONS.csv", A[:1])
+    out = os.path.join(scratch, "month")
+    cli.month_dock_report(spark, src, out, "fail")
+    reports = {p: open(glob.glob(os.path.join(out, f"period={p}", "part-*"))[0]).read() for p in ("2019_01", "2019_03")}
+    assert reports["2019_01"].endswith(" %\n") and reports["2019_03"] == "mes\tNaN %\n"
+
+
+def test_deliveries_are_merged_by_name(spark, scratch):
+    from freedocks.plans.redelivery import merged_readings
+
+    for name in ("d_000000", "d_000000_r1"):
+        lines = os.path.join(scratch, f"{name}.parquet")
+        line_table(spark, {f"{name}/2019/2019_01_STATIONS.csv": A}).write.parquet(lines)
+        assert cli.main(["merge_deliveries", lines, os.path.join(scratch, "readings")]) == 0
+    found = merged_readings(spark, os.path.join(scratch, "readings"))
+    assert {r["file_name"].split("/")[0] for r in found.collect()} == {"d_000000_r1"}
