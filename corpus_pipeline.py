@@ -22,7 +22,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Rows that repeat this id all stay, as do rows without an id.
+    """
     found = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
     return docs.join(found.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from freedocks.llm.text_map import map_texts
 
-#: Words in a window, and item words in one automaton, which bounds what is broadcast at once.
+#: Words in a window, and item words in one automaton; more items make more automata, all of which each worker holds.
 WINDOW, AUTOMATON_WORDS = 10, 1_000_000
 #: ASCII letters in lower case, digits and all bytes of other characters stay; the rest parts words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
