@@ -31,7 +31,7 @@ from freedocks.operators.aggregation import month_summary
 from freedocks.operators.cleaning import filter_valid, parse_errors
 from freedocks.operators.ordering import with_position
 from freedocks.operators.trends import usage_series
-from freedocks.plans import availability, capacity, movements, profile, quantiles, redelivery, usage
+from freedocks.plans import availability, capacity, filling, movements, profile, quantiles, redelivery, refuge, usage
 from freedocks.plans.ingest import typed_readings
 from freedocks.session import new_work_path
 from freedocks.sinks.reports import sink_month_report, sink_station_report
@@ -724,3 +724,20 @@ def dock_share_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_path(spark, "share-summaries")
     quantiles.renew_summaries(status_fields(status_lines(spark, tables_dir)), root)
     return quantiles.share_quantiles(quantiles.kept_summaries(spark, root))
+
+
+def missing_count_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings with missing bike or dock counts filled in from each station's usual size.
+
+    They are written by month, with the lines filled and left out per month beside them, in ``fill-report``.
+    """
+    root = new_work_path(spark, "filled-readings")
+    filling.renew_filled(status_fields(status_lines(spark, tables_dir), with_line=True), root)
+    filling.fill_report(spark, root).write.parquet(os.path.join(root, "fill-report"))
+    return filling.filled_readings(spark, root)
+
+
+def nearest_free_docks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far riders had to go from each full station to the nearest free dock, per year."""
+    info = read_line_table(spark, table_path(tables_dir, INFO_TABLE))
+    return refuge.nearest_free_docks(status_fields(status_lines(spark, tables_dir), with_line=True), info)
