@@ -211,17 +211,17 @@ def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 PAIRS = "a long, b long, agree long"
 
 
-def star_pairs(members: DataFrame, signatures: DataFrame, samples: DataFrame) -> DataFrame:
+def star_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     """The likely pairs of each document and the one with the smallest id in each of its nodes."""
     centres = members.groupBy("node").agg(F.min("id").alias("a"))
     pairs = members.join(centres, "node").where("id != a").select("a", F.col("id").alias("b")).distinct()
-    left, right = (signatures.select(F.col("id").alias(c), F.col("signature").alias(f"signature_{c}")) for c in "ab")
+    left, right = (sets.select(F.col("id").alias(c), F.col("signature").alias(f"signature_{c}")) for c in "ab")
     likely = pairs.join(left, "a").join(right, "b").select("a", "b", "signature_a", "signature_b").mapInArrow(compare_stars, PAIRS)
-    left, right = (samples.select(F.col("id").alias(c), F.col("n_shingles").alias(f"n_shingles_{c}"), F.col("sample").alias(f"sample_{c}")) for c in "ab")
+    left, right = (sets.select(F.col("id").alias(c), F.col("n_shingles").alias(f"n_shingles_{c}"), F.col("sample").alias(f"sample_{c}")) for c in "ab")
     return stored(likely, "likely-pairs").join(right, "b").join(left, "a").mapInArrow(compare_samples, PAIRS)
 
 
-def compared(members: DataFrame, sizes: DataFrame, signatures: DataFrame, samples: DataFrame) -> DataFrame:
+def compared(members: DataFrame, sizes: DataFrame, sets: DataFrame) -> DataFrame:
     """The likely pairs of different roots among all members of the nodes in ``sizes``.
 
     In each node, the documents outside its most frequent root ask all others. Blocks
@@ -237,7 +237,8 @@ def compared(members: DataFrame, sizes: DataFrame, signatures: DataFrame, sample
     asking = F.when(F.col("asks"), F.transform(numbers(pieces), lambda p: F.struct(F.lit(True).alias("asking"), F.xxhash64("node", block, p).alias("part"))))
     answering = F.transform(numbers(blocks), lambda b: F.struct(F.lit(False).alias("asking"), F.xxhash64("node", b, piece).alias("part")))
     parts = met.select("id", "root", "asks", F.inline(F.concat(F.coalesce(asking, F.array().cast("array<struct<asking: boolean, part: bigint>>")), answering)))
-    rows = parts.join(signatures.join(samples, "id"), "id")
+    # Stored, their size is known: while they are few, they go to the sets instead of the sets being shuffled.
+    rows = stored(parts, "parts").join(sets, "id")
     return rows.repartition("part").sortWithinPartitions("part", F.desc("asking"), "id").mapInArrow(compare_nodes, PAIRS).select("a", "b").distinct()
 
 
@@ -248,7 +249,7 @@ def node_sizes(members: DataFrame, *keys: str) -> DataFrame:
     return sizes.where("all > most").withColumn("cost", F.col("all").cast("double") * (F.col("all") - F.col("most")))
 
 
-def crossing_pairs(members: DataFrame, signatures: DataFrame, samples: DataFrame) -> DataFrame:
+def crossing_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     """The likely pairs of different roots that meet in a node of ``members`` (id, root, node).
 
     A node branches if more than LEAF documents stand outside its most frequent root
@@ -261,13 +262,13 @@ def crossing_pairs(members: DataFrame, signatures: DataFrame, samples: DataFrame
         large = sizes.where(F.col("all") - F.col("most") > LEAF)
         ready, children = sizes, None
         if not large.isEmpty():
-            rows = members.join(large.select("node"), "node").join(signatures, "id").select("id", "root", "node", "signature")
+            rows = members.join(large.select("node"), "node").join(sets, "id").select("id", "root", "node", "signature")
             children = stored(rows.mapInArrow(go_on, "id long, root long, parent long, node long").distinct(), "branches")
             smaller = stored(node_sizes(children, "parent"), "nodes")
             costs = smaller.groupBy(F.col("parent").alias("node")).agg(F.sum("cost").alias("_cost"))
             branched = stored(large.join(costs, "node", "left").where("coalesce(_cost, 0) < cost").select("node"), "branched-nodes")
             ready = sizes.join(branched, "node", "left_anti")
-        pairs = stored(compared(members, ready.drop("cost"), signatures, samples), "candidate-pairs")
+        pairs = stored(compared(members, ready.drop("cost"), sets), "candidate-pairs")
         found = pairs if found is None else found.unionAll(pairs)
         if children is None or branched.isEmpty():
             return found.distinct()
@@ -305,20 +306,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     described = map_texts(docs, "text", "n_shingles long, key binary, signature binary, sample binary, nodes array<long>", lambda: lambda texts: map(describe, texts)).drop("text")
-    described = stored(described, "shingle-sets")
-    same = described.where("n_shingles > 0 and id is not null").groupBy("key").agg(F.min("id").alias("same_id"))
+    described = stored(described.withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
+    same = described.where("n_shingles > 0 and id is not null").groupBy("key").agg(F.min("id").alias("same_id"), F.min_by("row", "id").alias("row"))
     same = stored(same, "equal-sets")
-    sets = described.join(same, (described["key"] == same["key"]) & (described["id"] == same["same_id"]), "left_semi").dropDuplicates(["id"])
-    signatures, samples = sets.select("id", "signature"), sets.select("id", "n_shingles", "sample")
-    members = stored(sets.select("id", F.explode("nodes").alias("node")), "nodes")
+    # One row stands for each id and for each set; its wide columns are moved once, here.
+    chosen = stored(same.groupBy("same_id").agg(F.min("row").alias("row")).select("row"), "chosen-rows")
+    sets = stored(described.join(chosen, "row", "left_semi").select("id", "n_shingles", "signature", "sample", "nodes"), "distinct-sets")
+    sets, nodes = sets.drop("nodes"), sets.select("id", "nodes")
 
     # Most links are found with one document of each node; after that only pairs that would join components matter.
-    links = stored(confirmed(stored(star_pairs(members, signatures, samples).select("a", "b"), "candidate-pairs"), docs), "links")
+    links = stored(confirmed(stored(star_pairs(nodes.select("id", F.explode("nodes").alias("node")), sets).select("a", "b"), "candidate-pairs"), docs), "links")
     roots = components(links)
-    rooted = members.join(roots.select(F.col("a").alias("id"), F.col("b").alias("root")), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    rest = stored(crossing_pairs(rooted, signatures, samples).select("a", "b"), "candidate-pairs")
+    rooted = nodes.join(roots.select(F.col("a").alias("id"), F.col("b").alias("root")), "id", "left")
+    members = stored(rooted.select("id", F.coalesce("root", "id").alias("root"), F.explode("nodes").alias("node")), "members")
+    rest = stored(crossing_pairs(members, sets).select("a", "b"), "candidate-pairs")
     if not rest.isEmpty():
         roots = components(links.unionAll(confirmed(rest, docs)))
 
-    found = described.join(same, "key", "left").join(roots.select(F.col("a").alias("same_id"), F.col("b").alias("root")), "same_id", "left")
+    found = described.join(same.drop("row"), "key", "left").join(roots.select(F.col("a").alias("same_id"), F.col("b").alias("root")), "same_id", "left")
     return found.select(F.col("id").alias(id_column), "n_shingles", F.coalesce("root", "same_id", "id").alias("component_id"))
