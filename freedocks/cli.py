@@ -44,6 +44,7 @@ from freedocks.sources.lines import STATUS_SUFFIX, only_status_files, read_line_
 from freedocks.sources.results import as_sheet, scan_results
 from freedocks.streaming.first_readings import start_first_reading_stream
 from freedocks.streaming.ingest import start_status_ingest
+from freedocks.streaming.silences import start_silence_stream
 
 
 def _fields(spark: SparkSession, path: str, keep_headers: bool = False) -> tuple[DataFrame, tuple[str, ...]]:
@@ -138,6 +139,11 @@ def first_reading_stream(spark: SparkSession, landing: str, out: str, continuous
     query.awaitTermination()
 
 
+def silence_stream(spark: SparkSession, landing: str, out: str, continuous: bool = False) -> None:
+    """Keep alerts for stations that stop reporting current under ``out``."""
+    start_silence_stream(spark, landing, out, os.path.join(out, "_checkpoint"), available_now=not continuous).awaitTermination()
+
+
 def land_lines(spark: SparkSession, src: str, out: str, on_error: str) -> None:
     """Write the status files below ``src`` as a line table with exact line numbers."""
     land_status_lines(spark, src, suffix=STATUS_SUFFIX).write.mode("errorifexists").parquet(out)
@@ -148,7 +154,7 @@ def merge_deliveries(spark: SparkSession, src: str, out: str, on_error: str) ->
     redelivery.merge_deliveries(only_status_files(read_line_table(spark, src)), out)
 
 
-STREAMS = {"status_ingest": status_ingest, "first_reading_stream": first_reading_stream}
+STREAMS = {"status_ingest": status_ingest, "first_reading_stream": first_reading_stream, "silence_stream": silence_stream}
 
 JOBS = {
     "month_dock_report": month_dock_report,

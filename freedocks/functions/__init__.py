@@ -21,6 +21,7 @@ from freedocks.functions.fields import (
     is_missing,
     is_strict_int,
     line_field,
+    plain_count,
     split_fields,
     strict_int,
 )
@@ -47,6 +48,7 @@ __all__ = [
     "period_month",
     "period_of_file",
     "period_year",
+    "plain_count",
     "split_fields",
     "strict_int",
     "year_of_file",

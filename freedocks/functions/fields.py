@@ -26,6 +26,7 @@ MISSING_TOKEN = "NA"
 
 # An optional sign and ASCII digits, the whole text; \z so a final newline fails.
 STRICT_INT_PATTERN = r"\A[+-]?[0-9]+\z"
+DIGITS_PATTERN = r"\A[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -87,3 +88,9 @@ def strict_int(value: Column | str) -> Column:
 def is_strict_int(value: Column | str) -> Column:
     """True when :func:`strict_int` parses the field (NULL input gives False)."""
     return strict_int(value).isNotNull()
+
+
+def plain_count(value: Column | str) -> Column:
+    """The field as INT when it is a 32-bit count written in digits alone, without a sign, else NULL."""
+    value = _col(value)
+    return F.when(value.rlike(DIGITS_PATTERN), value.try_cast("int"))

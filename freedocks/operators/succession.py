@@ -61,3 +61,26 @@ def in_sequence(readings: DataFrame, by: Sequence[str], values: Sequence[str], s
         F.coalesce("before", "_previous").alias("before"),
         F.coalesce("after", "_next").alias("after"),
     )
+
+
+def with_known(readings: DataFrame, by: Sequence[str], values: Sequence[str], delay: int, span: int = DAY) -> DataFrame:
+    """``readings`` with ``known``: ``time`` and ``values`` of the group's latest reading at least ``delay`` seconds older.
+
+    It is NULL where there is none. Every reading stands in line twice, when it
+    asks and when it becomes known, so no reading is joined with a range of others.
+    ``by`` columns are never NULL, and times are unique within a group.
+    """
+    keys = [*by, "_span"]
+    turns = F.array(
+        F.struct((F.col("time") + delay).alias("_at"), F.lit(False).alias("_asks")),
+        F.struct(F.col("time").alias("_at"), F.lit(True).alias("_asks")),
+    )
+    events = readings.select("*", F.inline(turns)).withColumns(
+        {"_span": F.floor(F.col("_at") / span), "_told": F.when(~F.col("_asks"), F.struct("time", *values))}
+    )
+    so_far = W.partitionBy(*keys).orderBy("_at", "_asks").rowsBetween(W.unboundedPreceding, 0)
+    inside = events.withColumn("_inside", F.last("_told", ignorenulls=True).over(so_far)).where("_asks")
+    earlier_spans = W.partitionBy(*by).orderBy("_span").rowsBetween(W.unboundedPreceding, -1)
+    told = events.groupBy(*keys).agg(F.max_by("_told", F.when(~F.col("_asks"), F.col("_at"))).alias("_told"))
+    carried = told.select(*keys, F.last("_told", ignorenulls=True).over(earlier_spans).alias("_carried"))
+    return inside.join(carried, keys).select(*readings.columns, F.coalesce("_inside", "_carried").alias("known"))

@@ -5,7 +5,8 @@ Most are lazy; those that number rows or read written reports back do that
 work when called. ``tables_dir`` holds the Parquet tables ``dock_status_lines``
 (every line of the monthly status files), ``station_info_lines`` (every line of
 the yearly info files), ``redelivered_status_lines`` (status files delivered
-again and not merged yet) and ``usage_sheet`` (the hand-kept results sheet).
+again and not merged yet), ``live_status_lines`` (the daily files of the live
+feed) and ``usage_sheet`` (the hand-kept results sheet).
 
 Queries whose result can be stated in SQL carry it as a ``*_SQL`` constant
 beside them: DuckDB SQL over the same tables registered as views under their
@@ -24,15 +25,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freedocks.functions import split_fields, year_of_file
+from freedocks.functions import period_month, split_fields, year_of_file
 from freedocks.operators.aggregation import missing_share_by_month as _missing_share
 from freedocks.operators.aggregation import missing_share_by_station as _missing_by_station
 from freedocks.operators.aggregation import month_summary
 from freedocks.operators.cleaning import filter_valid, parse_errors
 from freedocks.operators.ordering import with_position
 from freedocks.operators.trends import usage_series
-from freedocks.plans import availability, capacity, filling, movements, profile, quantiles, redelivery, refuge, usage
+from freedocks.plans import availability, capacity, change_range, filling, forecast, movements, profile, quantiles, redelivery, refuge, station_groups, usage
 from freedocks.plans.ingest import typed_readings
+from freedocks.plans.live import live_readings
 from freedocks.session import new_work_path
 from freedocks.sinks.reports import sink_month_report, sink_station_report
 from freedocks.sources.lines import only_status_files, read_line_table, status_fields
@@ -42,6 +44,7 @@ from freedocks.sources.results import scan_results
 STATUS_TABLE = "dock_status_lines"
 INFO_TABLE = "station_info_lines"
 REDELIVERED_TABLE = "redelivered_status_lines"
+LIVE_TABLE = "live_status_lines"
 SHEET_TABLE = "usage_sheet"
 
 # Years compared on the usage chart.
@@ -50,6 +53,9 @@ CHART_YEARS = (2019, 2020, 2023)
 # Month of the original data set aside by hand for its many missing values.
 UNRELIABLE_PERIODS = ("2023_09",)
 
+# Forecasts are learned from the live feed before 22 April 2024, local midnight, and made from then on.
+FORECAST_SINCE = 1713736800
+
 # Missing-value share above which a month is too unreliable to use.
 MAX_MISSING_SHARE = 0.5
 
@@ -584,9 +590,10 @@ def year_comparison_from_status(spark: SparkSession, tables_dir: str) -> DataFra
     A month whose files hold no valid reading keeps its row, with nulls.
     """
     fields = status_fields(status_lines(spark, tables_dir), keep_headers=True)
-    monthly = availability.month_dock_table(fields, on_error="drop").select("period", "pct")
-    compared = usage.year_comparison(monthly, years=CHART_YEARS)
-    return compared.where(F.col("month").between(1, 12))
+    monthly = availability.month_dock_table(fields, on_error="drop")
+    # Tied to a total, the test stays above the aggregation instead of reading a month from every line.
+    month = F.when(F.col("stations") >= 0, period_month("period"))
+    return usage.year_comparison(monthly.where(month.between(1, 12)).select("period", "pct"), years=CHART_YEARS)
 
 
 YEAR_COMPARISON_FROM_STATUS_SQL = f"""
@@ -741,3 +748,38 @@ def nearest_free_docks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far riders had to go from each full station to the nearest free dock, per year."""
     info = read_line_table(spark, table_path(tables_dir, INFO_TABLE))
     return refuge.nearest_free_docks(status_fields(status_lines(spark, tables_dir), with_line=True), info)
+
+
+def usage_change_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's change between two years, with the range that chance among stations could explain."""
+    info = read_line_table(spark, table_path(tables_dir, INFO_TABLE))
+    return change_range.usage_change_range(status_fields(status_lines(spark, tables_dir)), info)
+
+
+# --- the live feed ------------------------------------------------------------------------
+
+
+def live_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of the live feed's daily files."""
+    return read_line_table(spark, table_path(tables_dir, LIVE_TABLE))
+
+
+def free_dock_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's free-dock percentage forecast an hour ahead, beside what it turned out to be.
+
+    The model is kept in ``model`` for later forecasts, and the errors of the forecast and of two plain guesses in ``errors``.
+    """
+    root = new_work_path(spark, "free-dock-forecast")
+    paths = {name: os.path.join(root, name) for name in ("readings", "model", "forecasts", "errors")}
+    live_readings(status_fields(live_lines(spark, tables_dir), with_line=True)).write.parquet(paths["readings"])
+    readings = spark.read.parquet(paths["readings"])
+    forecast.learned_model(readings.where(F.col("time") < FORECAST_SINCE)).write.parquet(paths["model"])
+    forecast.forecasts(readings, spark.read.schema(forecast.MODEL_SCHEMA).parquet(paths["model"]), FORECAST_SINCE).write.parquet(paths["forecasts"])
+    made = spark.read.parquet(paths["forecasts"])
+    forecast.forecast_errors(made).write.parquet(paths["errors"])
+    return made.select("station_id", "time", "actual", "forecast")
+
+
+def station_profile_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations in four groups by how their free docks rise and fall over the day."""
+    return station_groups.station_groups(live_readings(status_fields(live_lines(spark, tables_dir), with_line=True)))
