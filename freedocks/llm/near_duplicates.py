@@ -211,14 +211,21 @@ def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 PAIRS = "a long, b long, agree long"
 
 
+def sets_of(ids: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of the given ids, stored on their own so that later joins don't move all sets."""
+    return stored(sets.join(stored(ids.distinct(), "set-ids"), "id", "left_semi"), "some-sets")
+
+
 def star_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     """The likely pairs of each document and the one with the smallest id in each of its nodes."""
     centres = members.groupBy("node").agg(F.min("id").alias("a"))
     pairs = members.join(centres, "node").where("id != a").select("a", F.col("id").alias("b")).distinct()
     left, right = (sets.select(F.col("id").alias(c), F.col("signature").alias(f"signature_{c}")) for c in "ab")
     likely = pairs.join(left, "a").join(right, "b").select("a", "b", "signature_a", "signature_b").mapInArrow(compare_stars, PAIRS)
-    left, right = (sets.select(F.col("id").alias(c), F.col("n_shingles").alias(f"n_shingles_{c}"), F.col("sample").alias(f"sample_{c}")) for c in "ab")
-    return stored(likely, "likely-pairs").join(right, "b").join(left, "a").mapInArrow(compare_samples, PAIRS)
+    likely = stored(likely, "likely-pairs")
+    met = sets_of(likely.select(F.explode(F.array("a", "b")).alias("id")), sets.select("id", "n_shingles", "sample"))
+    left, right = (met.select(F.col("id").alias(c), F.col("n_shingles").alias(f"n_shingles_{c}"), F.col("sample").alias(f"sample_{c}")) for c in "ab")
+    return likely.join(right, "b").join(left, "a").mapInArrow(compare_samples, PAIRS)
 
 
 def compared(members: DataFrame, sizes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -262,7 +269,7 @@ def crossing_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
         large = sizes.where(F.col("all") - F.col("most") > LEAF)
         ready, children = sizes, None
         if not large.isEmpty():
-            rows = members.join(large.select("node"), "node").join(sets, "id").select("id", "root", "node", "signature")
+            rows = stored(members.join(large.select("node"), "node"), "large-members").join(sets, "id").select("id", "root", "node", "signature")
             children = stored(rows.mapInArrow(go_on, "id long, root long, parent long, node long").distinct(), "branches")
             smaller = stored(node_sizes(children, "parent"), "nodes")
             costs = smaller.groupBy(F.col("parent").alias("node")).agg(F.sum("cost").alias("_cost"))
@@ -273,6 +280,7 @@ def crossing_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
         if children is None or branched.isEmpty():
             return found.distinct()
         members = stored(children.join(branched.withColumnRenamed("node", "parent"), "parent", "left_semi").select("id", "root", "node").distinct(), "members")
+        sets = sets_of(members.select("id"), sets)
         sizes = stored(node_sizes(members), "nodes")
 
 
