@@ -17,6 +17,7 @@ from freedocks.functions import strict_int, year_of_file
 from freedocks.operators.cleaning import KEY_FIELDS, all_strict
 from freedocks.operators.succession import has_time, once_per_time
 from freedocks.plans.capacity import INFO_STATION, quoted_fields
+from freedocks.session import new_work_path
 from freedocks.sources.lines import is_data_line
 
 INFO_LATITUDE, INFO_LONGITUDE = 3, 4
@@ -89,6 +90,10 @@ def nearest_free_docks(fields: DataFrame, info_lines: DataFrame) -> DataFrame:
     places = station_places(info_lines)
     readings = once_per_time(kept, by, ["bikes", "docks"]).join(places.select(*by), by, "left_semi")
     states = readings.select(*by, "time", F.floor(F.col("time") / SPAN).alias("span"), (F.col("docks") > 0).alias("free"), ((F.col("docks") == 0) & (F.col("bikes") > 0)).alias("full"))
+    # They are needed three times below; stored, the lines are taken apart and put in order only once.
+    path = new_work_path(states.sparkSession, "station-states")
+    states.write.parquet(path)
+    states = states.sparkSession.read.schema(states.schema).parquet(path)
 
     # Each station's last state before a span, for spans with a full reading: as many rows as stations and spans, not readings.
     spans = states.where("full").select("year", "span").distinct()

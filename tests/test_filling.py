@@ -110,3 +110,18 @@ def test_refuge_is_the_nearest_station_free_at_that_time(spark):
     found = refuge.nearest_free_docks(status_fields(status, with_line=True), line_table(spark, {"drop_000/2019/2019_INFO.csv": info}))
     degree = math.pi * 6_371_000 / 180
     assert {r["station_id"]: tuple(r)[2:] for r in found.collect()} == {"1": (3, 1, pytest.approx(2 * degree), pytest.approx(3 * degree)), "2": (1, 0, pytest.approx(2 * degree), pytest.approx(2 * degree))}
+
+
+def test_refuges_take_each_status_line_apart_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    lines = line_table(spark, {"drop_000/2019/2019_01_STATIONS.csv": [HEADER, "1,5,,,0,1546300800,,", "2,1,,,1,1546300801,,", "1,5,,,0,1546300801,,"]})
+    info = line_table(spark, {"drop_000/2019/2019_INFO.csv": ["id,name,x,lat,lon", "1,a,,0,0", "2,b,,0,1"]})
+    found = refuge.nearest_free_docks(status_fields(lines.mapInArrow(counted, lines.schema), with_line=True), info).collect()
+    assert [(r["station_id"], r["full_readings"], r["stranded"]) for r in found] == [("1", 2, 1)]
+    assert seen.value == 4
