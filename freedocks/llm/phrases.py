@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -69,8 +70,11 @@ class Windows:
 
 
 def longest_windows(texts: DataFrame, length: int) -> DataFrame:
-    """``lang``, ``w1`` to ``w<length>`` and ``n``: the windows of ``texts`` (lang, text), counted within each task."""
-    names = ["lang", *(f"w{k}" for k in range(1, length + 1)), "n"]
+    """``lang``, ``start``, ``w3`` to ``w<length>`` and ``n``: the windows of ``texts`` (lang, text), counted within each task.
+
+    ``start`` holds the first two words with a space between them, or the only one.
+    """
+    names = ["lang", "start", *(f"w{k}" for k in range(3, length + 1)), "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, Windows] = {}
@@ -92,6 +96,7 @@ def longest_windows(texts: DataFrame, length: int) -> DataFrame:
                 for start in range(0, len(counts), 50_000):
                     part = slice(start, start + 50_000)
                     found = [words.take(pa.array(c[part])) for c in columns]
+                    found = [pc.binary_join_element_wise(*found[:2], " ", null_handling="skip"), *found[2:]]
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found[0]), pa.string()), *found, pa.array(counts[part])], names=names)
             held.clear()
 
@@ -116,13 +121,19 @@ def phrase_counts(texts: DataFrame, length: int, least: int) -> DataFrame:
     The phrase without words counts all words of the language.
     """
     words = [f"w{k}" for k in range(1, length + 1)]
+    parts = ["start", *words[2:]]
     # Windows with the same first words meet in one task, so it knows how often these words occur together.
-    windows = longest_windows(texts, length).repartition("lang", *words[:2]).groupBy("lang", *words).agg(F.sum("n").alias("n"))
+    windows = longest_windows(texts, length).repartition("lang", "start").groupBy("lang", *parts).agg(F.sum("n").alias("n"))
     for k in range(length, 1, -1):
         # A prefix too rare to matter is padded: that keeps the sums of all shorter ones and leaves few rows to roll up.
-        often = F.col("n") if k == length else F.sum("n").over(W.partitionBy("lang", *words[:k]))
+        often = F.col("n") if k == length else F.sum("n").over(W.partitionBy("lang", *parts[: k - 1]))
         windows = windows.withColumn("_often", often >= least)
-        windows = windows.withColumns({w: F.when(F.col("_often"), F.col(w)) for w in words[k - 1 :]}).drop("_often")
+        padded = {w: F.when(F.col("_often"), F.col(w)) for w in words[max(k - 1, 2) :]}
+        if k == 2:
+            padded["start"] = F.when(F.col("_often"), F.col("start")).otherwise(F.substring_index("start", " ", 1))
+        windows = windows.withColumns(padded).drop("_often")
+    second = F.when(F.contains("start", F.lit(" ")), F.substring_index("start", " ", -1))
+    windows = windows.select("lang", F.substring_index("start", " ", 1).alias("w1"), second.alias("w2"), *words[2:], "n")
     rolled = windows.where("lang is not null").rollup("lang", *words).agg(F.sum("n").alias("n"), F.grouping_id().alias("_level"))
     # Bit k of the level is set where the k-th column from the end is summed over; a padded window is no phrase of that length.
     size = F.lit(length) - F.bit_count("_level")
