@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freedocks.llm.components import components
@@ -216,10 +216,15 @@ def sets_of(ids: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(sets.join(stored(ids.distinct(), "set-ids"), "id", "left_semi"), "some-sets")
 
 
+def centre_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the smallest id in each node and each other id there; the members are shuffled once."""
+    least = F.min("id").over(Window.partitionBy("node"))
+    return members.select(least.alias("a"), F.col("id").alias("b")).where("a != b").distinct()
+
+
 def star_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     """The likely pairs of each document and the one with the smallest id in each of its nodes."""
-    centres = members.groupBy("node").agg(F.min("id").alias("a"))
-    pairs = members.join(centres, "node").where("id != a").select("a", F.col("id").alias("b")).distinct()
+    pairs = centre_pairs(members)
     left, right = (sets.select(F.col("id").alias(c), F.col("signature").alias(f"signature_{c}")) for c in "ab")
     likely = pairs.join(left, "a").join(right, "b").select("a", "b", "signature_a", "signature_b").mapInArrow(compare_stars, PAIRS)
     likely = stored(likely, "likely-pairs")
@@ -287,7 +292,8 @@ def crossing_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are as similar as PERCENT asks."""
     involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
-    texts = stored(texts.join(involved, "id").dropDuplicates(["id"]), "candidate-texts")
+    # Not stored: both joins below use the texts as this shuffle by id leaves them.
+    texts = texts.join(involved, "id").dropDuplicates(["id"])
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

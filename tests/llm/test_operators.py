@@ -348,3 +348,22 @@ def test_parts_of_readings_hold_every_shared_window():
             if any(window == other and reading != r for r, _, other in windows):
                 low, high = parts[reading]
                 assert low <= start and start + 50 <= high
+
+
+def test_smallest_ids_of_nodes_take_one_shuffle_of_the_members(spark, capsys):
+    members = spark.createDataFrame([(3, 1), (5, 1), (9, 1), (5, 2), (9, 2), (7, 3)], "id long, node long")
+    pairs = near_duplicates.centre_pairs(members)
+    assert {tuple(r) for r in pairs.collect()} == {(3, 5), (3, 9), (5, 9)}
+    capsys.readouterr()
+    near_duplicates.centre_pairs(members).explain()
+    assert capsys.readouterr().out.count("hashpartitioning(node") == 1
+
+
+def test_candidate_texts_are_not_written_to_the_shared_folder(spark, monkeypatch):
+    written, store = [], near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", lambda table, purpose: written.extend(table.columns) or store(table, purpose))
+    text = " ".join(f"word{i}" for i in range(40))
+    texts = spark.createDataFrame([(1, text), (1, text), (2, text + " end"), (3, "other words")], "id long, text string")
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
+    assert [tuple(r) for r in near_duplicates.confirmed(pairs, texts).collect()] == [(1, 2)]
+    assert "text" not in written
